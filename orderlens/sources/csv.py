@@ -2,7 +2,8 @@
 
 Options are explicit so text survives a round trip: quotes are escaped by
 doubling, leading and trailing spaces are kept, NULL is written as nothing
-and the empty string as ``""``. Reading checks each file's header against the
+and the empty string as ``""`` (Spark's default, which reads back as the
+empty string). Reading checks each file's header against the
 schema (``enforceSchema=False``), so a file whose columns are in another
 order fails instead of silently swapping values.
 """
@@ -21,7 +22,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "encoding": "UTF-8",
 }

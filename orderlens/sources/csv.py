@@ -1,9 +1,10 @@
 """Headed CSV folders: reading raw feeds and writing order tables.
 
 Options are explicit so text survives a round trip: quotes are escaped by
-doubling, leading and trailing spaces are kept, NULL is written as nothing
-and the empty string as ``""`` (Spark's default, which reads back as the
-empty string). Reading checks each file's header against the
+doubling, leading and trailing spaces are kept, NULL is written as an
+unquoted empty field and the empty string as ``""``. On reading, the
+null marker is a character that never occurs in text, so an unquoted empty
+field is NULL while ``""`` stays the empty string. Reading checks each file's header against the
 schema (``enforceSchema=False``), so a file whose columns are in another
 order fails instead of silently swapping values.
 """
@@ -21,17 +22,18 @@ CSV_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "encoding": "UTF-8",
 }
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": ""}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV file or folder with ``schema``; fails when a file's
     header names differ from the schema. With the default all-text schema
     every column stays a string."""
-    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").option("mode", "FAILFAST")
+    reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").option("mode", "FAILFAST")
     if multi_line:
         reader = reader.option("multiLine", "true")
     return reader.schema(schema).csv(path)
@@ -40,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, mu
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV with inferred column types (one extra pass over the
     data; prefer an explicit schema for large inputs)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
@@ -49,4 +51,4 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     the output through one task; leave it off for large tables."""
     if single_file:
         df = df.repartition(1)
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

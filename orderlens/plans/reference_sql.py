@@ -45,6 +45,8 @@ def reference_sql(name: str) -> str:
     if not needed:
         return sql
     ctes = ",\n".join(f"{v} AS (\n{_body(VIEWS[v])}\n)" for v in needed)
+    if sql[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {ctes},\n{sql[14:].lstrip()}"
     if sql[:4].upper() == "WITH":
         return f"WITH {ctes},\n{sql[4:].lstrip()}"
     return f"WITH {ctes}\n{sql}"

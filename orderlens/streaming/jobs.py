@@ -49,74 +49,82 @@ def stream_clean_orders(spark: SparkSession, source: str, job_dir: str, files_pe
     return run_cleaning(spark, source, job_dir, (), files_per_batch).read("clean", NUMERIC_IDS)
 
 
-HOURLY = AggregateView(
-    "hourly_sales",
-    {"country": F.col("country"), "window_start": F.date_trunc("hour", "datetime").cast("timestamp_ntz")},
-    sales_measures(),
-    f"country string, window_start timestamp_ntz, {SALES}",
-    "orders",
-)
+def hourly_view() -> AggregateView:
+    return AggregateView(
+        "hourly_sales",
+        {"country": F.col("country"), "window_start": F.date_trunc("hour", "datetime").cast("timestamp_ntz")},
+        sales_measures(),
+        f"country string, window_start timestamp_ntz, {SALES}",
+        "orders",
+    )
 
 
 def stream_hourly_sales(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Orders, units and revenue per country and hour, late lines included."""
-    tables = run_cleaning(spark, source, job_dir, [HOURLY], files_per_batch)
-    return tables.read(HOURLY.name, _ddl(spark, HOURLY.schema))
-
-
-_OUTCOME = payment_succeeded("payment_txn_success")
-FAILURES = AggregateView(
-    "daily_failures",
-    {
-        "payment_type": F.col("payment_type"),
-        "window_start": F.date_trunc("day", "datetime").cast("timestamp_ntz"),
-        "_known": _OUTCOME.isNotNull(),
-    },
-    {"payments": F.lit(1).cast("bigint"), "failures": F.when(~_OUTCOME, 1).otherwise(0).cast("bigint")},
-    "payment_type string, window_start timestamp_ntz, _known boolean, payments bigint, failures bigint",
-    "payments",
-)
+    view = hourly_view()
+    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    return tables.read(view.name, _ddl(spark, view.schema))
+
+
+def failures_view() -> AggregateView:
+    outcome = payment_succeeded("payment_txn_success")
+    return AggregateView(
+        "daily_failures",
+        {
+            "payment_type": F.col("payment_type"),
+            "window_start": F.date_trunc("day", "datetime").cast("timestamp_ntz"),
+            "_known": outcome.isNotNull(),
+        },
+        {"payments": F.lit(1).cast("bigint"), "failures": F.when(~outcome, 1).otherwise(0).cast("bigint")},
+        "payment_type string, window_start timestamp_ntz, _known boolean, payments bigint, failures bigint",
+        "payments",
+    )
 
 
 def stream_payment_failure_rate(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Daily payments, failures and failure rate per payment type."""
-    tables = run_cleaning(spark, source, job_dir, [FAILURES], files_per_batch)
-    daily = tables.read(FAILURES.name, _ddl(spark, FAILURES.schema)).where("_known")
+    view = failures_view()
+    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    daily = tables.read(view.name, _ddl(spark, view.schema)).where("_known")
     return daily.select(
         "payment_type", "window_start", "payments", "failures", (F.col("failures") / F.col("payments")).alias("failure_rate")
     )
 
 
-MONTHLY = AggregateView(
-    "monthly_category_sales",
-    {"year": F.year("datetime"), "month": F.month("datetime"), "product_category": F.col("product_category")},
-    sales_measures(),
-    f"year int, month int, product_category string, {SALES}",
-    "orders",
-)
+def monthly_view() -> AggregateView:
+    return AggregateView(
+        "monthly_category_sales",
+        {"year": F.year("datetime"), "month": F.month("datetime"), "product_category": F.col("product_category")},
+        sales_measures(),
+        f"year int, month int, product_category string, {SALES}",
+        "orders",
+    )
 
 
 def incremental_monthly_category_sales(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Monthly units, orders and revenue per category, corrected for late
     lines and for rows that replace earlier winners."""
-    tables = run_cleaning(spark, source, job_dir, [MONTHLY], files_per_batch)
-    out = tables.read(MONTHLY.name, _ddl(spark, MONTHLY.schema))
+    view = monthly_view()
+    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    out = tables.read(view.name, _ddl(spark, view.schema))
     return out.select("year", "month", "product_category", "units", "orders", "revenue")
 
 
-COUNTRY_CATEGORY = AggregateView(
-    "country_category_sales",
-    {"country": F.col("country"), "product_category": F.col("product_category")},
-    sales_measures(),
-    f"country string, product_category string, {SALES}",
-    "orders",
-)
+def country_category_view() -> AggregateView:
+    return AggregateView(
+        "country_category_sales",
+        {"country": F.col("country"), "product_category": F.col("product_category")},
+        sales_measures(),
+        f"country string, product_category string, {SALES}",
+        "orders",
+    )
 
 
 def stream_top_category_by_country(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Top-selling categories per country from the maintained totals."""
-    tables = run_cleaning(spark, source, job_dir, [COUNTRY_CATEGORY], files_per_batch)
-    totals = tables.read(COUNTRY_CATEGORY.name, _ddl(spark, COUNTRY_CATEGORY.schema))
+    view = country_category_view()
+    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    totals = tables.read(view.name, _ddl(spark, view.schema))
     top = top_ranked(totals, ["country"], "units", 1)
     return top.select("country", "product_category", "units", "orders", "revenue", "rank")
 

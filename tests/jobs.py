@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from orderlens.plans import checks, orders, sales
+from orderlens.plans import checks, maintenance, orders, sales
 
-PLAN_MODULES = (orders, sales, checks)
+PLAN_MODULES = (orders, sales, checks, maintenance)
 
 
 def job(name: str):

@@ -47,13 +47,13 @@ def _winners(rows: DataFrame, key: str, sort_key: Column) -> DataFrame:
 def split_feed(spark: SparkSession, feed: DataFrame, staging_path: str, schema: StructType = NUMERIC_IDS) -> tuple[DataFrame, DataFrame]:
     """Return (cleaned orders, quarantined raw rows with reason and
     bad_columns). ``staging_path`` receives the feed with row ids."""
-    conform_columns(feed, FEED_COLUMNS).withColumn(ROW_ID, F.monotonically_increasing_id()).write.mode(
-        "overwrite"
-    ).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    # Rows are typed once, while staging; later branches read plain columns.
+    conform_columns(feed, FEED_COLUMNS).withColumn(ROW_ID, F.monotonically_increasing_id()).withColumn(
+        "t", F.struct(*typed_columns(schema))
+    ).write.mode("overwrite").parquet(staging_path)
+    typed = spark.read.parquet(staging_path)
 
     required = required_of(schema)
-    typed = staged.withColumn("t", F.struct(*typed_columns(schema)))
     missing = F.array_compact(F.array(*[F.when(F.col(f"t.{c}").isNull(), F.lit(c)) for c in required]))
     typed = typed.withColumn("bad_columns", missing)
     complete = F.lit(True)

@@ -39,3 +39,11 @@ def output_dir(spark: SparkSession, job: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: later uses
+    start from the files, which survive a lost executor."""
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

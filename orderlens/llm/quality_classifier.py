@@ -1,7 +1,7 @@
 """Text quality by logistic regression on hashed word n-grams.
 
 Words and runs of punctuation are tokens; single tokens and pairs are hashed
-into a fixed number of weights. Shards of a bounded sample are each trained
+into a fixed number of weights, where all pairs of equal tokens share one. Shards of a bounded sample are each trained
 with follow-the-regularised-leader updates and their weights averaged. A text's
 score is the sparse dot product of its n-gram counts with the weights.
 """
@@ -31,12 +31,14 @@ _codes = Memo(xxhash.xxh3_64_intdigest)
 
 
 def ngrams(text: bytes) -> np.ndarray:
-    """The weight that each token and each pair of neighbours falls on; the last
-    weight is the bias."""
+    """The weight that each token, each pair of neighbours and each echo (a token
+    equal to the last or last but one) falls on; the last weight is the bias."""
     tokens = _tokens(text)
     codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
-    both = np.concatenate([codes, codes[:-1] * MULTIPLIER + codes[1:]])
-    return (both >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
+    pairs = codes[:-1] * MULTIPLIER + codes[1:]
+    pairs[codes[:-1] == codes[1:]] = 0
+    echoes = np.ones((codes[:-2] == codes[2:]).sum(), np.uint64) << np.uint64(63)
+    return (np.concatenate([codes, pairs, echoes]) >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
 
 
 def probability(total: float) -> float:

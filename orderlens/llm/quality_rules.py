@@ -23,7 +23,7 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 REACH = 3.0
 #: The counts that are judged per word, each with the least spread that counts
 #: as one: groups that are all alike still allow for small differences.
-MEASURES = {"word_chars": 1.0, "n_symbols": 0.1, "n_dup_lines": 0.05, "n_repeat_words": 0.1}
+MEASURES = {"word_chars": 2.0, "n_symbols": 0.1, "n_dup_lines": 0.05, "n_repeat_words": 0.1}
 
 
 def _per_word(count: str) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.hashing import uniform_hash
@@ -44,10 +44,14 @@ _capitals = string.ascii_uppercase.encode()
 _disguised = re.compile(rb"[A-Za-z](?:\d+|[*@$!.\-_#]+)[A-Za-z]").findall
 
 
+def _beginnings(words: Column, length: int) -> Column:
+    return F.transform(words, lambda word: F.concat(F.substring(word, 1, length), F.lit("*")))
+
+
 def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     """Weights of words and of beginnings (marked ``*``) from ``text, label``."""
     words = F.split(F.lower(F.regexp_replace("text", r"[^\p{L}]+", " ")), " ")
-    entries = [words, *(F.transform(words, lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEMS)]
+    entries = [words, *(_beginnings(words, n) for n in STEMS)]
     docs = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, clean = docs.get(1, 0), docs.get(0, 0)
     seen = (

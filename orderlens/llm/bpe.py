@@ -37,27 +37,33 @@ class PairRanks:
 
     def __init__(self, ranks: list[int]):
         self.size = size = 1 << len(ranks).bit_length()
-        self.tree = tree = [NEVER] * size + ranks + [NEVER] * (size - len(ranks))
+        self.tree = [NEVER] * size + ranks + [NEVER] * (size - len(ranks))
+        tree = self.tree
         for i in range(size - 1, 0, -1):
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
+            left, right = tree[2 * i], tree[2 * i + 1]
+            tree[i] = left if left < right else right
 
     def leftmost_lowest(self) -> int:
-        tree, i = self.tree, 1
-        while i < self.size:
+        tree, size, i = self.tree, self.size, 1
+        lowest = tree[1]
+        while i < size:
             i *= 2
-            if tree[i] != tree[1]:
+            if tree[i] != lowest:
                 i += 1
-        return i - self.size
-
-    def update(self, at: int, rank: int) -> None:
-        tree, i = self.tree, at + self.size
-        tree[i] = rank
-        while i > 1:
-            low = min(tree[i], tree[i ^ 1])
-            i >>= 1
-            if tree[i] == low:
-                break
-            tree[i] = low
+        return i - size
+
+    def update(self, ranks: tuple[tuple[int, int], ...]) -> None:
+        """Sets the ranks at some places, from left to right, and brings the
+        minima above them up to date."""
+        tree, size = self.tree, self.size
+        for at, rank in ranks:
+            tree[size + at] = rank
+        first, last = size + ranks[0][0] >> 1, size + ranks[-1][0] >> 1
+        while last:
+            for i in range(first, last + 1):
+                left, right = tree[2 * i], tree[2 * i + 1]
+                tree[i] = left if left < right else right
+            first, last = first >> 1, last >> 1
 
 
 class Tokenizer:
@@ -79,7 +85,7 @@ class Tokenizer:
         self.special_pattern = regex.compile(b"(" + b"|".join(map(regex.escape, self.special)) + b")") if special else None
         self.symbols = {i: s for s, i in [*vocab.items(), *special.items()]}
         self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.words, self.chunks = Memo(self._encode_word), Memo(self._encode_chunk)
+        self.words, self.chunks = Memo(self._encode_word), Memo(self._encode_chunk, 150_000)
 
     def __reduce__(self):
         return Tokenizer, (self.text,)
@@ -87,20 +93,19 @@ class Tokenizer:
     def _encode_word(self, word: str) -> tuple[int, ...]:
         data = word.encode()
         ids = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-        n, ranks = len(ids), self.ranks
+        n, ranks, merged = len(ids), self.ranks, self.merged
         pairs = PairRanks([ranks.get(pair, NEVER) for pair in zip(ids, ids[1:])])
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while (rank := pairs.tree[1]) < NEVER:
             i = pairs.leftmost_lowest()
-            gone = after[i]
-            ids[i], ids[gone], after[i] = self.merged[rank], -1, after[gone]
-            pairs.update(gone, NEVER)
-            pairs.update(i, NEVER)
+            gone, left = after[i], before[i]
+            ids[i], ids[gone], after[i] = merged[rank], -1, after[gone]
+            here = NEVER
             if (right := after[i]) < n:
                 before[right] = i
-                pairs.update(i, ranks.get((ids[i], ids[right]), NEVER))
-            if (left := before[i]) >= 0:
-                pairs.update(left, ranks.get((ids[left], ids[i]), NEVER))
+                here = ranks.get((ids[i], ids[right]), NEVER)
+            changed = (i, here), (gone, NEVER)
+            pairs.update(changed if left < 0 else ((left, ranks.get((ids[left], ids[i]), NEVER)), *changed))
         return tuple(i for i in ids if i >= 0)
 
     def _encode_chunk(self, chunk: bytes) -> tuple[int, ...]:

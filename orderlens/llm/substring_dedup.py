@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from orderlens.llm.text import rolling, slices, utf8, word_codes
 from orderlens.sources.tables import materialize
 
 #: Blocks of words in a suffix's key.
-BLOCKS = 5
+BLOCKS = 3
 #: Suffixes in one tree, and suffixes a task combines before it sends them.
 TREE, COMBINE = 1_000_000, 500_000
 PREFIX = [f"b{i}" for i in range(BLOCKS)]
@@ -41,7 +42,7 @@ def suffix_blocks(codes: np.ndarray, starts: np.ndarray, window: int) -> np.ndar
     """The first ``window`` words from each start, as one hash per block."""
     edges = [window * i // BLOCKS for i in range(BLOCKS + 1)]
     hashes = {size: rolling(codes, size) for size in {b - a for a, b in zip(edges, edges[1:])}}
-    return np.stack([(hashes[b - a][starts + a] >> np.uint64(32)).astype(np.uint32).view(np.int32) for a, b in zip(edges, edges[1:])])
+    return np.stack([hashes[b - a][starts + a].view(np.int64) for a, b in zip(edges, edges[1:])])
 
 
 def deep_nodes(blocks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +54,24 @@ def deep_nodes(blocks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, docs[order][opens][np.cumsum(opens) - 1]
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, packed``: the texts compressed, as they make up most of
+    what is shuffled."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
+        for batch in slices(batches):
+            packed = pa.array([compress(text) for text in utf8(batch["text"])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], packed], ["doc_id", "text_key", "packed"])
+
+    return docs.mapInArrow(pack, "doc_id bigint, text_key int, packed binary")
+
+
+def _unpacked(packed: pa.Array) -> list[bytes]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return [decompress(text) for text in packed.to_pylist()]
+
+
 def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id, text_key, anchors``: the anchors that another document has too."""
 
@@ -72,18 +91,18 @@ def _suffixes(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     """``doc_id, text_key, start, b0.., repeated`` of the windows that may
     repeat. Equal windows that meet in a task are settled there but for the
     smallest document's: a common passage leaves each task once."""
-    kinds = f"doc_id bigint, text_key int, start int, {', '.join(f'{b} int' for b in PREFIX)}, repeated boolean"
+    kinds = f"doc_id bigint, text_key int, start int, {', '.join(f'{b} bigint' for b in PREFIX)}, repeated boolean"
 
     def combined(held: list[np.ndarray]) -> pa.RecordBatch:
         doc, key, start, *blocks = np.concatenate(held, axis=1)
         order, first = deep_nodes(np.stack(blocks), doc)
-        columns = [doc[order], key[order].astype(np.int32), start[order].astype(np.int32), *(b[order].astype(np.int32) for b in blocks), doc[order] > first]
+        columns = [doc[order], key[order].astype(np.int32), start[order].astype(np.int32), *(b[order] for b in blocks), doc[order] > first]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "text_key", "start", *PREFIX, "repeated"])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for batch in slices(batches):
-            for doc, key, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), utf8(batch["text"]), batch["anchors"]):
+            for doc, key, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), _unpacked(batch["packed"]), batch["anchors"]):
                 codes = word_codes(text.split())
                 starts = np.flatnonzero(np.isin(window_anchors(codes, window), wanted.values.to_numpy().view(np.uint64)))
                 held.append(np.vstack([np.full_like(starts, doc), np.full_like(starts, key), starts, suffix_blocks(codes, starts, window)]))
@@ -94,7 +113,7 @@ def _suffixes(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
         if held:
             yield combined(held)
 
-    return docs.join(anchors, ["doc_id", "text_key"]).mapInArrow(suffixes, kinds)
+    return _packed(docs).join(anchors, ["doc_id", "text_key"]).mapInArrow(suffixes, kinds)
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -133,7 +152,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             n_words, n_removed, texts = [], [], []
-            for text, at in zip(utf8(batch["text"]), batch["starts"]):
+            for text, at in zip(_unpacked(batch["packed"]), batch["starts"]):
                 words = text.split()
                 n_words.append(len(words))
                 if at.is_valid:
@@ -146,4 +165,4 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 texts.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    return keyed.join(starts, ["doc_id", "text_key"], "left").mapInArrow(without, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    return _packed(keyed).join(starts, ["doc_id", "text_key"], "left").mapInArrow(without, "doc_id bigint, n_words bigint, n_removed bigint, text string")

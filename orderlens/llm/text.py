@@ -19,16 +19,20 @@ LONG_WORD = 100
 
 
 class Memo(dict):
-    """Results of ``make`` by word. It starts afresh once it holds ``limit`` and
-    keeps no long words, so that it never outgrows a worker."""
+    """Results of ``make`` by word. Once it holds ``limit`` of them, those not
+    asked for again until the next ``limit`` are forgotten; long words aren't
+    kept at all. So it never outgrows a worker."""
 
     def __init__(self, make, limit: int = 300_000):
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, word):
-        made = self.make(word)
+        made = self.older.get(word)
+        if made is None:
+            made = self.make(word)
         if len(word) <= LONG_WORD:
             if len(self) >= self.limit:
+                self.older = self.copy()
                 self.clear()
             self[word] = made
         return made

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -81,16 +82,18 @@ class Tokenizer:
         self.merged = [vocab[a + b] for a, b in merges]
         self.inner, self.last = ([vocab[s + suffix] for s in byte_symbols()] for suffix in ("", end))
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special = {k.encode(): (v,) for k, v in special.items()}
+        self.special = {k.encode(): array("i", [v]).tobytes() for k, v in special.items()}
         self.special_pattern = regex.compile(b"(" + b"|".join(map(regex.escape, self.special)) + b")") if special else None
-        self.symbols = {i: s for s, i in [*vocab.items(), *special.items()]}
+        symbols = {i: s for s, i in [*vocab.items(), *special.items()]}
+        self.symbols = pa.array([symbols.get(i, "") for i in range(max(symbols) + 1)])
         self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.words, self.chunks = Memo(self._encode_word), Memo(self._encode_chunk, 150_000)
+        self.words, self.chunks = Memo(self._encode_word), Memo(self._encode_chunk, 200_000)
 
     def __reduce__(self):
         return Tokenizer, (self.text,)
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
+        """The word's ids as packed 32-bit numbers."""
         data = word.encode()
         ids = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
         n, ranks, merged = len(ids), self.ranks, self.merged
@@ -106,23 +109,27 @@ class Tokenizer:
                 here = ranks.get((ids[i], ids[right]), NEVER)
             changed = (i, here), (gone, NEVER)
             pairs.update(changed if left < 0 else ((left, ranks.get((ids[left], ids[i]), NEVER)), *changed))
-        return tuple(i for i in ids if i >= 0)
+        return array("i", [i for i in ids if i >= 0]).tobytes()
 
-    def _encode_chunk(self, chunk: bytes) -> tuple[int, ...]:
-        """Ids of a piece of text without ASCII white space."""
+    def _encode_chunk(self, chunk: bytes) -> bytes:
+        """Packed ids of a piece of text without ASCII white space."""
+        if chunk.isalpha():  # ASCII letters only: one word in normal form
+            return self.words[chunk.lower().decode()]
         text = unicodedata.normalize("NFC", chunk.decode("utf-8", "replace")).replace("Σ", "σ").lower()
-        return tuple(chain.from_iterable(map(self.words.__getitem__, self.word_pattern.findall(text))))
+        return b"".join(map(self.words.__getitem__, self.word_pattern.findall(text)))
 
-    def encode(self, text: bytes) -> Iterator[int]:
+    def encode(self, text: bytes) -> np.ndarray:
         """The text's ids. Strings of special tokens become those tokens."""
         parts = [text]
         if self.special_pattern and self.special_pattern.search(text):
             parts = self.special_pattern.split(text)
-        ids = (self.special[p] if p in self.special else chain.from_iterable(map(self.chunks.__getitem__, p.split())) for p in parts)
-        return chain.from_iterable(ids)
+        packed = (self.special[p] if p in self.special else b"".join(map(self.chunks.__getitem__, p.split())) for p in parts)
+        return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.symbols.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.symbols.take(ids.flatten())), " ")
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -137,7 +144,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            ids = [np.fromiter(shared.value.encode(text), np.int32) for text in utf8(batch["text"])]
+            ids = [shared.value.encode(text) for text in utf8(batch["text"])]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(ends, np.concatenate(ids))], ["doc_id", "ids"])
 
@@ -151,7 +158,6 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            texts = [shared.value.decode(ids or []) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], shared.value.decode(batch["ids"])], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")

@@ -7,6 +7,7 @@ import random
 import sys
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer as Library
 
@@ -29,7 +30,7 @@ def same(own, library, text):
     want = library.encode(text, add_special_tokens=False).ids
     got = list(own.encode(text.encode()))
     assert got == want, repr(text[:80])
-    assert own.decode(got) == library.decode(want, skip_special_tokens=False)
+    assert own.decode(pa.array([got], pa.list_(pa.int32())))[0].as_py() == library.decode(want, skip_special_tokens=False)
 
 
 def test_odd_texts(own, library):

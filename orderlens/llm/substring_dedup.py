@@ -3,7 +3,8 @@
 A passage is a window of consecutive words. Every window holds one word run
 with the smallest hash, its anchor, so equal windows have equal anchors. Only
 windows whose anchor stands in two documents become suffixes. Each suffix
-carries its first ``window`` words as hashed blocks. Suffixes are split by
+carries its first ``window`` words as hashed blocks. Whole copies of a text are
+settled by its hash and have no suffixes. Suffixes are split by
 prefixes that are as long as it takes to make groups that fit in memory; a
 group's suffix tree is the sorted suffixes with the depth that neighbours
 share, and its nodes at the depth of a window are the repeats.
@@ -29,6 +30,8 @@ BLOCKS = 3
 #: Suffixes in one tree, and suffixes a task combines before it sends them.
 TREE, COMBINE = 1_000_000, 500_000
 PREFIX = [f"b{i}" for i in range(BLOCKS)]
+#: Stands for a window at every place of a text.
+EVERYWHERE = -1
 
 
 def window_anchors(codes: np.ndarray, window: int) -> np.ndarray:
@@ -64,7 +67,7 @@ def _packed(docs: DataFrame) -> DataFrame:
             packed = pa.array([compress(text) for text in utf8(batch["text"])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], packed], ["doc_id", "text_key", "packed"])
 
-    return docs.mapInArrow(pack, "doc_id bigint, text_key int, packed binary")
+    return docs.mapInArrow(pack, "doc_id bigint, text_key bigint, packed binary")
 
 
 def _unpacked(packed: pa.Array) -> list[bytes]:
@@ -73,7 +76,7 @@ def _unpacked(packed: pa.Array) -> list[bytes]:
 
 
 def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, text_key, anchors``: the anchors that another document has too."""
+    """``doc_id, text_key, anchors``: the anchors that another text has too."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -81,22 +84,30 @@ def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
             row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(row), batch["text_key"].take(row), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "text_key", "anchor"])
 
-    found = materialize(docs.mapInArrow(anchors, "doc_id bigint, text_key int, anchor bigint"), "anchors")
-    spread = found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    found = materialize(docs.mapInArrow(anchors, "doc_id bigint, text_key bigint, anchor bigint"), "anchors")
+    spread = found.groupBy("anchor").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last"))
     shared = materialize(spread.where("first < last").select("anchor"), "shared-anchors")
     return found.join(shared, "anchor", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("anchors"))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key`` of documents whose whole text an earlier one has."""
+    same = ["text_key", "other_key", "n_bytes"]
+    texts = materialize(docs.select("doc_id", "text_key", F.hash("text").alias("other_key"), F.octet_length("text").alias("n_bytes")), "texts")
+    firsts = materialize(texts.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where("docs > 1"), "first-texts")
+    return texts.join(firsts, same).where("doc_id > first").select("doc_id", "text_key").distinct()
+
+
 def _suffixes(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     """``doc_id, text_key, start, b0.., repeated`` of the windows that may
     repeat. Equal windows that meet in a task are settled there but for the
     smallest document's: a common passage leaves each task once."""
-    kinds = f"doc_id bigint, text_key int, start int, {', '.join(f'{b} bigint' for b in PREFIX)}, repeated boolean"
+    kinds = f"doc_id bigint, text_key bigint, start int, {', '.join(f'{b} bigint' for b in PREFIX)}, repeated boolean"
 
     def combined(held: list[np.ndarray]) -> pa.RecordBatch:
         doc, key, start, *blocks = np.concatenate(held, axis=1)
         order, first = deep_nodes(np.stack(blocks), doc)
-        columns = [doc[order], key[order].astype(np.int32), start[order].astype(np.int32), *(b[order] for b in blocks), doc[order] > first]
+        columns = [doc[order], key[order], start[order].astype(np.int32), *(b[order] for b in blocks), doc[order] > first]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "text_key", "start", *PREFIX, "repeated"])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,9 +129,12 @@ def _suffixes(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id, text_key, start`` of every window that also starts in a
-    document with a smaller ``doc_id``. ``docs`` has ``doc_id, text_key, text``."""
-    suffixes = materialize(_suffixes(docs, _repeated_anchors(docs, window), window), "suffixes")
-    place = "doc_id bigint, text_key int, start int"
+    document with a smaller ``doc_id``; ``start`` is ``EVERYWHERE`` for copies of
+    an earlier text. ``docs`` has ``doc_id, text_key, text``."""
+    copies = materialize(_copies(docs), "copied-texts")
+    anchors = _repeated_anchors(docs, window).join(copies, ["doc_id", "text_key"], "left_anti")
+    suffixes = materialize(_suffixes(docs, anchors, window), "suffixes")
+    place = "doc_id bigint, text_key bigint, start int"
 
     def tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = pa.Table.from_batches(batches, None) if (batches := list(batches)) else None
@@ -133,7 +147,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     open_ = suffixes.where("NOT repeated")
     trees = max(1, -(-open_.count() // TREE), suffixes.sparkSession.sparkContext.defaultParallelism)
     found = open_.drop("repeated").repartitionByRange(trees, *PREFIX).mapInArrow(tree, place)
-    return found.unionByName(suffixes.where("repeated").select("doc_id", "text_key", "start"))
+    settled = suffixes.where("repeated").select("doc_id", "text_key", "start")
+    return found.unionByName(settled).unionByName(copies.withColumn("start", F.lit(EVERYWHERE)))
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -145,7 +160,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     short text has no window. Rows without a ``doc_id`` neither lose words nor
     count as a source. Rows that share a ``doc_id`` don't affect each other.
     """
-    keyed = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("text_key"), "text")
+    keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text")
     found = repeated_windows(keyed.where("doc_id IS NOT NULL AND text IS NOT NULL"), window)
     starts = found.groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts"))
 
@@ -157,6 +172,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 n_words.append(len(words))
                 if at.is_valid:
                     at = at.values.to_numpy()
+                    if EVERYWHERE in at:
+                        at = np.arange(len(words) - window + 1)
                     change = np.zeros(len(words) + 1, int)
                     np.add.at(change, at, 1)
                     np.add.at(change, at + window, -1)

@@ -116,5 +116,11 @@ def instant_to_utc_wall_clock(c) -> Column:
 
 
 def wall_clock_text(c) -> Column:
-    """A timestamp as 'yyyy-MM-dd HH:mm:ss'."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """A wall-clock time as 'yyyy-MM-dd HH:mm:ss', whatever the session's zone."""
+    return F.substring(_col(c).cast(TimestampNTZType()).cast("string"), 1, 19)
+
+
+def truncated_clock(c, hour: bool) -> Column:
+    """A wall-clock time cut to its hour or day, whatever the session's zone."""
+    text = wall_clock_text(c)
+    return F.concat(F.substring(text, 1, 13 if hour else 10), F.lit(":00:00" if hour else " 00:00:00")).cast(TimestampNTZType())

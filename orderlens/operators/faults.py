@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.hashing import uniform_hash
-from orderlens.functions.parse import instant_to_utc_wall_clock
+from orderlens.functions.parse import instant_to_utc_wall_clock, wall_clock_text
 from orderlens.functions.predicates import any_dirty
 from orderlens.schema import BUSINESS_COLUMNS
 
@@ -62,6 +62,10 @@ def picked(hash_col: str, threshold: tuple[int, int] | None) -> Column:
     return (F.col(hash_col) < F.lit(h)) | ((F.col(hash_col) == F.lit(h)) & (F.col(ROW_ID) <= F.lit(rid)))
 
 
+def _iso_text(clock: Column) -> Column:
+    return F.replace(wall_clock_text(clock), F.lit(" "), F.lit("T"))
+
+
 def text_form(df: DataFrame) -> DataFrame:
     """Every business cell as text: digits, 'true'/'false', the double's
     shortest decimal, datetime as 'yyyy-MM-ddTHH:mm:ss' in UTC; the empty
@@ -70,9 +74,9 @@ def text_form(df: DataFrame) -> DataFrame:
     for c in BUSINESS_COLUMNS:
         t = df.schema[c].dataType.typeName()
         if t == "timestamp":
-            v = F.date_format(instant_to_utc_wall_clock(c), "yyyy-MM-dd'T'HH:mm:ss")
+            v = _iso_text(instant_to_utc_wall_clock(c))
         elif t == "timestamp_ntz":
-            v = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+            v = _iso_text(F.col(c))
         elif t == "boolean":
             v = F.when(F.col(c), "true").when(~F.col(c), "false")
         else:
@@ -92,7 +96,7 @@ def _damage(column: str, kind: str, seed: int, tag: str) -> Column:
         year = F.lit(1960) + F.pmod(uniform_hash(seed, f"{tag}_year", ROW_ID), F.lit(31))
         ts = c.try_cast("timestamp_ntz")
         moved = ts + F.make_ym_interval(year - F.year(ts), F.lit(0))  # 29 Feb becomes 28 Feb
-        return F.date_format(moved, "yyyy-MM-dd'T'HH:mm:ss")
+        return _iso_text(moved)
     raise ValueError(kind)
 
 

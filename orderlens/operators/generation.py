@@ -4,9 +4,8 @@ Rows start from ``spark.range`` and every column is drawn from a hash of
 (seed, draw name, order id), so the same seed gives the same rows on any
 number of partitions. Weighted draws come from the weight table
 (``draw_weights``: draw, given, value, weight): its cumulative bounds are
-computed once and each order finds its value with a broadcast join on
-``given`` plus a range test on its hashed position. The weight table is
-small by design; its size is checked before it is broadcast.
+stored once, and each order finds its value with a join on ``given`` plus a
+range test on its hashed position.
 """
 
 from __future__ import annotations
@@ -16,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from orderlens.functions.hashing import uniform_hash, uniform_int
-
-# Largest weight table that is broadcast to every task.
-MAX_WEIGHT_ROWS = 100_000
+from orderlens.sources.tables import materialize
 
 ID_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 
@@ -34,16 +31,6 @@ LAST_NAMES = (
 )
 
 
-def checked_small(df: DataFrame, what: str, max_rows: int = MAX_WEIGHT_ROWS) -> DataFrame:
-    """``df`` after checking it has at most ``max_rows`` rows, so it may be
-    broadcast. Weight and category tables are fixed-size by design; a larger
-    one is rejected rather than shuffled against every generated row."""
-    rows = df.count()
-    if rows > max_rows:
-        raise ValueError(f"{what} has {rows} rows; at most {max_rows} can be broadcast to every task")
-    return df
-
-
 def cumulative_bounds(weights: DataFrame) -> DataFrame:
     """(draw, given, value, lo, hi, total): value owns [lo, hi) of
     [0, total) within its (draw, given), values in text order."""
@@ -82,7 +69,7 @@ def weighted_choice(df: DataFrame, bounds: DataFrame, draw: str, out: str, seed,
     g = F.coalesce(given, F.lit("")) if given is not None else F.lit("")
     left = df.withColumn("_gk", g).withColumn("_hv", uniform_hash(seed, draw, key))
     pos = F.pmod(F.col("_hv"), F.col("_t"))
-    joined = left.join(F.broadcast(b), (left["_gk"] == b["_g"]) & (pos >= b["_lo"]) & (pos < b["_hi"]), "left")
+    joined = left.join(b, (left["_gk"] == b["_g"]) & (pos >= b["_lo"]) & (pos < b["_hi"]), "left")
     return joined.drop("_gk", "_hv", "_g", "_lo", "_hi", "_t")
 
 
@@ -91,11 +78,13 @@ def index_within(df: DataFrame, group: list[str], order: list[str], name: str =
     total order), computed without gathering a group into one task.
 
     Rows are range-partitioned and sorted by (group, order); each task's
-    rows then carry consecutive ids. Per (group, task) counts give every
-    task's offset within the group through a small window over tasks.
+    rows then carry consecutive ids. They are written once, since counting
+    and numbering must see the same division into tasks. Per (group, task)
+    counts give every task's offset within the group through a small window
+    over tasks.
     """
     ranged = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_mid", 33))
+    ranged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()), "numbered").withColumn("_task", F.shiftright("_mid", 33))
     stats = ranged.groupBy(*group, "_task").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -142,17 +131,17 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, weights: DataFrame,
     on failure. Columns follow the generator's typed schema."""
     check_categories(weights, catalog)
     all_weights = weights.select("draw", "given", "value", "weight").unionByName(country_given_category(weights))
-    bounds = checked_small(cumulative_bounds(all_weights).cache(), "the weight table")
+    bounds = materialize(cumulative_bounds(all_weights), "weight-bounds")
 
     products = index_within(
         usable_catalog(catalog).select("product_id", "product_name", "category", "unit_price"), ["category"], ["product_id"], "_pidx"
     )
     sizes = usable_catalog(catalog).groupBy(F.col("category").alias("_cat")).agg(F.count(F.lit(1)).alias("_size"))
-    sizes = checked_small(sizes.cache(), "the category list")
+    sizes = materialize(sizes, "category-sizes")
 
     df = spark.range(start_id, start_id + n).withColumnRenamed("id", "order_id")
     df = weighted_choice(df, bounds, "category", "_category", seed)
-    df = df.join(F.broadcast(sizes), df["_category"] == sizes["_cat"]).drop("_cat")
+    df = df.join(sizes, df["_category"] == sizes["_cat"]).drop("_cat")
     df = df.withColumn("_pidx", F.pmod(uniform_hash(seed, "product", "order_id"), F.col("_size"))).drop("_size")
     df = df.join(products, (df["_category"] == products["category"]) & (df["_pidx"] == products["_pidx"])).drop("_pidx", "_category")
     df = weighted_choice(df, bounds, "country_given_category", "country", seed, given=F.col("category"))

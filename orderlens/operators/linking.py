@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.components import connected_components
+from orderlens.sources.tables import materialize
+
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
     """Every batch row, plus target rows whose key the batch lacks: a batch
@@ -14,27 +17,21 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFr
     return kept.unionByName(batch.select(*target.columns))
 
 
-def linked_groups(pairs: DataFrame, left: str = "order_id", right: str = "payment_txn_id", max_rounds: int = 100) -> DataFrame:
+def linked_groups(pairs: DataFrame, left: str = "order_id", right: str = "payment_txn_id") -> DataFrame:
     """Connected components of distinct (left, right) pairs, two pairs being
     linked when they share a left or a right value. Every pair gets
-    ``group_id`` = the smallest left value of its component, found by
-    propagating the minimum through both keys until nothing changes; each
-    round is checkpointed to the shared checkpoint folder. Also
+    ``group_id`` = the smallest left value of its component, and
     ``group_size``, the pairs in the component."""
-    nodes = pairs.select(left, right).distinct()
-    labels = nodes.withColumn("group_id", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
-        by_left = labels.groupBy(left).agg(F.min("group_id").alias("_l"))
-        by_right = labels.groupBy(right).agg(F.min("group_id").alias("_r"))
-        step = labels.join(by_left, left).join(by_right, right).select(
-            left, right, "group_id", F.least("_l", "_r").alias("_new")
-        )
-        step = step.checkpoint()
-        changed = step.where(F.col("_new") < F.col("group_id")).limit(1).count()
-        labels = step.select(left, right, F.col("_new").alias("group_id"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"linked groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    pairs = materialize(pairs.select(left, right).distinct(), "linked-pairs")
+    types = [pairs.schema[c].dataType for c in (left, right)]
+
+    def node(side: int, value) -> Column:
+        """Left and right values as different nodes; left ones sort first."""
+        own = [F.lit(side), *(value if i == side else F.lit(None).cast(t) for i, t in enumerate(types))]
+        return F.struct(*[c.alias(n) for c, n in zip(own, ("side", "l", "r"))])
+
+    links = pairs.select(node(0, F.col(left)).alias("a"), node(1, F.col(right)).alias("b"))
+    found = connected_components(links, "a", "b").where("node.side = 0")
+    labels = pairs.join(found.select(F.col("node.l").alias(left), F.col("component.l").alias("group_id")), left)
+    sizes = materialize(labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "linked-sizes")
     return labels.join(sizes, "group_id").select(left, right, "group_id", "group_size")

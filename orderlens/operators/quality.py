@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.sources.tables import materialize
+
 
 def catalog_coverage(orders_df: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per product id in the orders or the catalog: whether the
@@ -64,6 +66,7 @@ def domain_rule_violations(orders_df: DataFrame, weights: DataFrame) -> DataFram
         "qty",
         F.year("datetime").cast("string").alias("_year"),
     )
+    o = materialize(o, "domain-values")  # every rule reads it
 
     def marginal(rule: str, column: str, draw: str) -> DataFrame:
         allowed = _allowed(weights, draw, False)
@@ -102,13 +105,14 @@ def unit_price_outliers(orders_df: DataFrame, threshold: float = 0.5) -> DataFra
 
     The median is exact (``median`` aggregate, mean of the two middle
     values for an even count); its buffer counts distinct unit prices, so a
-    product on a large share of the rows stays small. It is joined back by
-    product id.
+    product on a large share of the rows stays small. The medians are stored
+    and joined back by product id, so that a common product's rows can be
+    split over several tasks.
     """
     rows = orders_df.where(F.col("qty") > 0).select(
         "order_id", "product_id", (F.col("price").cast("double") / F.col("qty")).alias("unit_price")
     )
-    med = rows.groupBy("product_id").agg(F.median("unit_price").alias("median_unit_price"))
+    med = materialize(rows.groupBy("product_id").agg(F.median("unit_price").alias("median_unit_price")), "median-prices")
     joined = rows.join(med, on="product_id").where(F.col("median_unit_price") != 0)
     dev = F.abs(F.col("unit_price") - F.col("median_unit_price")) / F.col("median_unit_price")
     return joined.select("order_id", "product_id", "unit_price", "median_unit_price", dev.alias("deviation")).where(

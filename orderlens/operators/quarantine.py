@@ -9,8 +9,9 @@ cleaned rows always add up to the input.
 Exact copies must be told apart, so rows get an id in a staged copy of the
 feed written to shared storage; the id then stays fixed if a task is rerun.
 Winners come from an aggregation (``min`` of a sort key, combined on the map
-side) joined back on the key, so a key held by a large share of the rows is
-a skewed join that adaptive execution can split, not one huge window.
+side). They are stored and joined back on the key as a plain table, so a key
+held by a large share of the rows is a skewed join that adaptive execution can
+split. Every row's fate is written once, and both results read it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions.parse import typed_columns
 from orderlens.operators.cleaning import conform_columns, required_of, survivor_columns
 from orderlens.schema import DEDUP_KEYS, FEED_COLUMNS, NUMERIC_IDS
+from orderlens.sources.tables import materialize
 
 ROW_ID = "_row_id"
 
@@ -32,16 +34,13 @@ def _sort_key(columns: list[str], key: str) -> Column:
     parts = []
     for name in survivor_columns(columns, key):
         parts += [F.col(f"t.{name}").isNull(), F.col(f"t.{name}")]
-    parts.append(F.col(ROW_ID))
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)], ROW_ID)
 
 
-def _winners(rows: DataFrame, key: str, sort_key: Column) -> DataFrame:
-    """Flag ``won`` on the row with the smallest sort key of each ``key``."""
-    keyed = rows.withColumn("_key", F.col(f"t.{key}")).withColumn("_sort", sort_key)
-    best = keyed.groupBy("_key").agg(F.min("_sort").alias("_best"))
-    joined = keyed.join(best, on="_key", how="inner")
-    return joined.withColumn("won", F.col("_sort") == F.col("_best")).drop("_key", "_sort", "_best")
+def _winners(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``key`` and ``won_<key>``, the id of the row with its smallest sort key."""
+    best = rows.groupBy(F.col(f"t.{key}").alias(key)).agg(F.min(_sort_key(columns, key)).alias("_best"))
+    return materialize(best.select(F.col(key).alias(f"_{key}"), F.col(f"_best.{ROW_ID}").alias(f"won_{key}")), "winners")
 
 
 def split_feed(spark: SparkSession, feed: DataFrame, staging_path: str, schema: StructType = NUMERIC_IDS) -> tuple[DataFrame, DataFrame]:
@@ -60,18 +59,15 @@ def split_feed(spark: SparkSession, feed: DataFrame, staging_path: str, schema:
     for c in required:
         complete = complete & F.col(f"t.{c}").isNotNull()
 
-    columns = schema.names
-    first = _winners(typed.where(complete), DEDUP_KEYS[0], _sort_key(columns, DEDUP_KEYS[0]))
-    lost_order = first.where(~F.col("won")).drop("won").withColumn("reason", F.lit("duplicate_order"))
-    second = _winners(first.where("won").drop("won"), DEDUP_KEYS[1], _sort_key(columns, DEDUP_KEYS[1]))
-    lost_payment = second.where(~F.col("won")).drop("won").withColumn("reason", F.lit("duplicate_payment"))
-    kept = second.where("won").select("t.*")
-
-    incomplete = typed.where(~complete).withColumn("reason", F.lit("incomplete"))
-    no_columns = F.array().cast("array<string>")
-    held = (
-        incomplete.select(*FEED_COLUMNS, "reason", "bad_columns")
-        .unionByName(lost_order.select(*FEED_COLUMNS, "reason", no_columns.alias("bad_columns")))
-        .unionByName(lost_payment.select(*FEED_COLUMNS, "reason", no_columns.alias("bad_columns")))
+    order, payment = DEDUP_KEYS
+    by_order = _winners(typed.where(complete), order, schema.names)
+    first = typed.join(by_order, F.col(f"t.{order}") == F.col(f"_{order}"), "left")
+    won = F.col(f"won_{order}") == F.col(ROW_ID)
+    by_payment = _winners(first.where(complete & won), payment, schema.names)
+    reason = (
+        F.when(~complete, "incomplete").when(~won, "duplicate_order")
+        .when(F.col(f"won_{payment}") != F.col(ROW_ID), "duplicate_payment")
     )
-    return kept, held
+    fates = first.join(by_payment, F.col(f"t.{payment}") == F.col(f"_{payment}"), "left").withColumn("reason", reason)
+    fates = materialize(fates.select(*FEED_COLUMNS, "t", "reason", "bad_columns"), "row-fates")
+    return fates.where("reason IS NULL").select("t.*"), fates.where("reason IS NOT NULL").drop("t")

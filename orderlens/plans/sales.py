@@ -102,7 +102,8 @@ def daily_sales_by_country(spark: SparkSession, tables: str) -> DataFrame:
 
 def sales_report(spark: SparkSession, tables: str) -> DataFrame:
     """The four sales questions in one run, overall and per country, as
-    long rows (question, country, item, orders, units, revenue, rank); the
+    long rows (question, country, item, orders, units, revenue, rank): all
+    months of every category, all locations and all hours with their ranks. The
     cleaned orders are written once and every answer reads them."""
     from pyspark.sql import functions as F
 
@@ -125,20 +126,20 @@ def sales_report(spark: SparkSession, tables: str) -> DataFrame:
         )
 
     monthly = analytics.monthly_popularity(orders, ["product_category"])
-    peak_month = analytics.top_ranked(monthly, ["product_category"], "units", 1).withColumn("revenue", F.lit(None).cast("decimal(28,2)"))
+    by_month = analytics.top_ranked(monthly, ["product_category"], "units", 12).withColumn("revenue", F.lit(None).cast("decimal(28,2)"))
     monthly_c = analytics.monthly_popularity(orders, ["country", "product_category"])
-    peak_month_c = analytics.top_ranked(monthly_c, ["country", "product_category"], "units", 1).withColumn(
+    by_month_c = analytics.top_ranked(monthly_c, ["country", "product_category"], "units", 12).withColumn(
         "revenue", F.lit(None).cast("decimal(28,2)")
     )
     locations = analytics.top_locations(orders)
     parts = [
         rows("top_category", analytics.top_category(orders), None, F.col("product_category"), "units"),
         rows("top_category", analytics.top_category(orders, by=["country"]), "country", F.col("product_category"), "units"),
-        rows("peak_month", peak_month, None, F.concat_ws(" month ", "product_category", "month"), "units"),
-        rows("peak_month", peak_month_c, "country", F.concat_ws(" month ", "product_category", "month"), "units"),
-        rows("top_location", locations.where("rank <= 10"), "country", F.coalesce("city", "level")),
-        rows("peak_hour", analytics.peak_times(orders, "hour").where("rank = 1"), None, F.col("hour")),
-        rows("peak_hour", analytics.peak_times(orders, "hour", by=["country"]).where("rank = 1"), "country", F.col("hour")),
+        rows("popularity_by_month", by_month, None, F.concat_ws(" month ", "product_category", "month"), "units"),
+        rows("popularity_by_month", by_month_c, "country", F.concat_ws(" month ", "product_category", "month"), "units"),
+        rows("top_location", locations, "country", F.coalesce("city", "level")),
+        rows("peak_hour", analytics.peak_times(orders, "hour"), None, F.col("hour")),
+        rows("peak_hour", analytics.peak_times(orders, "hour", by=["country"]), "country", F.col("hour")),
     ]
     report = parts[0]
     for p in parts[1:]:

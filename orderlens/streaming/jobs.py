@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.parse import payment_succeeded
+from orderlens.functions.parse import payment_succeeded, truncated_clock
 from orderlens.functions.predicates import any_dirty
 from orderlens.operators.analytics import top_ranked
 from orderlens.operators.feeds import validate_files
@@ -52,7 +52,7 @@ def stream_clean_orders(spark: SparkSession, source: str, job_dir: str, files_pe
 def hourly_view() -> AggregateView:
     return AggregateView(
         "hourly_sales",
-        {"country": F.col("country"), "window_start": F.date_trunc("hour", "datetime").cast("timestamp_ntz")},
+        {"country": F.col("country"), "window_start": truncated_clock("datetime", hour=True)},
         sales_measures(),
         f"country string, window_start timestamp_ntz, {SALES}",
         "orders",
@@ -72,7 +72,7 @@ def failures_view() -> AggregateView:
         "daily_failures",
         {
             "payment_type": F.col("payment_type"),
-            "window_start": F.date_trunc("day", "datetime").cast("timestamp_ntz"),
+            "window_start": truncated_clock("datetime", hour=False),
             "_known": outcome.isNotNull(),
         },
         {"payments": F.lit(1).cast("bigint"), "failures": F.when(~outcome, 1).otherwise(0).cast("bigint")},

@@ -235,3 +235,32 @@ def category_units_by_year(orders_df: DataFrame) -> DataFrame:
 def daily_sales_by_country(orders_df: DataFrame) -> DataFrame:
     agg = orders_df.groupBy("country", F.to_date("datetime").alias("order_date")).agg(orders(), units(), revenue())
     return agg.select("country", "order_date", "orders", "units", "revenue")
+
+
+def retention(orders: DataFrame, first_year: int = 2021, last_year: int = 2024) -> DataFrame:
+    """Per month of first order (``cohort``) and number of months since: how
+    many of the cohort's customers ordered, their share and revenue. Months in
+    which nobody came back are listed too, up to the latest with any order."""
+    month = F.trunc(F.col("datetime").cast("date"), "month")
+    monthly = (
+        orders.where(F.year("datetime").between(first_year, last_year))
+        .groupBy("customer_id", month.alias("month")).agg(F.sum("price").cast(REVENUE).alias("revenue"))
+    )
+    # One window row per customer and month.
+    joined = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "cohort").cast("int")
+    counts = joined.groupBy("cohort", later.alias("later")).agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast(REVENUE).alias("revenue"))
+    cohorts = counts.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("later", F.struct("customers", "revenue")))).alias("found"),
+        F.max(F.add_months("cohort", F.col("later"))).alias("latest"),
+    )
+    # One row per cohort: no more than there are months.
+    latest = F.max("latest").over(Window.partitionBy(F.lit(1)))
+    span = cohorts.withColumn("span", F.months_between(latest, "cohort").cast("int"))
+    grid = span.select("cohort", "found", F.explode(F.sequence(F.lit(0), F.col("span"))).alias("months_later"))
+    size, now = F.try_element_at("found", F.lit(0)).customers, F.try_element_at("found", F.col("months_later"))
+    customers = F.coalesce(now.customers, F.lit(0).cast("bigint"))
+    return grid.select(
+        "cohort", "months_later", size.alias("cohort_size"), customers.alias("customers"),
+        (customers / size).alias("retention"), F.coalesce(now.revenue, F.lit(0).cast(REVENUE)).alias("revenue"),
+    )

@@ -44,9 +44,13 @@ def observations(orders: DataFrame, reason_rows: Column, wall_clock: Column) ->
     return orders.select(F.inline(cells))
 
 
-def observed_counts(obs: DataFrame) -> DataFrame:
-    """(draw, given, value, observed, n): n sums a (draw, given)'s rows."""
+def observed_counts(obs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """(draw, given, value, observed, n): n sums a (draw, given)'s rows, only
+    those with ``known`` values if these are given."""
     counts = obs.groupBy("draw", "given", "value").agg(F.count(F.lit(1)).alias("observed"))
+    if known is not None:
+        c, k = counts.alias("c"), known.alias("k")
+        counts = c.join(k, same("c", "k", "draw") & same("c", "k", "given") & same("c", "k", "value"), "left_semi")
     # One window row per value of a (draw, given): bounded by the value count.
     return counts.withColumn("n", F.sum("observed").over(Window.partitionBy("draw", "given")))
 
@@ -56,17 +60,18 @@ def same(a: str, b: str, column: str) -> Column:
     return F.col(f"{a}.{column}").eqNullSafe(F.col(f"{b}.{column}"))
 
 
-def weight_fit(orders: DataFrame, weights: DataFrame, wall_clock: Column, failed: Column) -> DataFrame:
+def weight_fit(orders: DataFrame, weights: DataFrame, wall_clock: Column, failed: Column, known_only: bool = False) -> DataFrame:
     """Observed vs expected count and z-score for every weight row (except
-    affinities) and every (category, country) pair."""
+    affinities) and every (category, country) pair. With ``known_only``, values
+    without a weight, such as injected faults, don't count as draws."""
     obs = observations(orders, failed, wall_clock)
-    counts = observed_counts(obs)
     expected = (
         weights.where(F.col("draw") != "country_affinity")
         .select("draw", "given", "value", "weight")
         .unionByName(country_given_category(weights))
         .distinct()
     )
+    counts = observed_counts(obs, expected if known_only else None)
     expected = expected.withColumn("p", F.col("weight") / F.sum("weight").over(Window.partitionBy("draw", "given")))
     totals = counts.select("draw", "given", "n").distinct()
     e, c, t = expected.alias("e"), counts.alias("c"), totals.alias("t")

@@ -100,6 +100,11 @@ def daily_sales_by_country(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.daily_sales_by_country(cleaned_feed(spark, tables))
 
 
+def customer_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers come back in the months after their first order."""
+    return analytics.retention(cleaned_feed(spark, tables))
+
+
 def sales_report(spark: SparkSession, tables: str) -> DataFrame:
     """The four sales questions in one run, overall and per country, as
     long rows (question, country, item, orders, units, revenue, rank): all

@@ -72,7 +72,9 @@ def corrupt_orders(spark: SparkSession, tables: str) -> DataFrame:
 def trend_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Generate orders, corrupt them, write and read CSV, clean them with
     text ids, and test every planted weight against the cleaned result:
-    ``recovered`` when the observed count is within five standard errors.
+    ``recovered`` when the observed count is within five standard errors, or
+    equals a certain one. Injected values don't count as draws, and values of
+    which nothing was seen are not recovered.
     Countries are drawn given the category, so their marginal is tested
     through the (category, country) rows rather than the base weights."""
     orders = generated(spark, tables)
@@ -80,6 +82,6 @@ def trend_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     path = fresh_dir(spark, "trend_round_trip") + "/orders_csv"
     write_csv(rows, path)
     clean = cleaning.clean_orders(read_csv(spark, path, RAW_SCHEMA), TEXT_IDS)
-    fit = weights.weight_fit(clean, read_table(spark, tables, "draw_weights"), F.col("datetime"), ~payment_succeeded("payment_txn_success"))
+    fit = weights.weight_fit(clean, read_table(spark, tables, "draw_weights"), F.col("datetime"), ~payment_succeeded("payment_txn_success"), known_only=True)
     fit = fit.where(F.col("draw") != "country")
-    return fit.withColumn("recovered", F.coalesce(F.abs("z") < 5, F.lit(True)))
+    return fit.withColumn("recovered", F.coalesce(F.abs("z") < 5, (F.col("observed") > 0) & (F.col("observed") == F.col("expected"))))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.parse import payment_succeeded, truncated_clock
 from orderlens.functions.predicates import any_dirty
 from orderlens.operators.analytics import top_ranked
-from orderlens.operators.feeds import validate_files
 from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA, NUMERIC_IDS
 from orderlens.streaming.incremental import AggregateView, run_clean_pipeline, sales_measures
 from orderlens.streaming.state import VersionedTables
@@ -158,31 +157,11 @@ def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, files_per
     return out.select("src_file", "rows", "dirty_rows", rate.alias("dirty_rate"), (rate > alert_above).alias("alert"))
 
 
-def ingest_feed_files(spark: SparkSession, manifest: DataFrame, source: str, raw_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Append the rows of loadable files (listed, header holding all
-    business columns) to the raw table exactly once, through the file
-    sink's commit log; a restart resumes after the last committed batch.
-    Returns the raw table; rejected and unlisted files are in
-    ``rejected_files``."""
-    report = validate_files(manifest, spark.read.schema(FEED_SCHEMA).parquet(source))
-    loadable = report.where(F.col("listed") & (F.size("missing_columns") == 0)).select(F.col("file_name").alias("src_file"))
-    rows = feed_stream(spark, source, files_per_batch).join(loadable, "src_file", "left_semi")
-    query = (
-        rows.select(*FEED_SCHEMA.names)
-        .writeStream.format("parquet")
-        .option("path", raw_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(FEED_SCHEMA).parquet(raw_dir)
-
-
-def rejected_files(manifest: DataFrame, feed: DataFrame) -> DataFrame:
-    """Files not loaded and why: unlisted or missing business columns."""
-    report = validate_files(manifest, feed)
-    return report.where(~F.col("listed") | (F.size("missing_columns") > 0)).select("file_name", "status", "missing_columns")
+def by_run(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The cleaned table ``after`` a restart with ``run``: 1 for rows that were
+    in it ``before``, when the job had stopped, and 2 for rows that came since."""
+    kept = after.intersect(before).withColumn("run", F.lit(1))
+    return kept.unionByName(after.exceptAll(before).withColumn("run", F.lit(2)))
 
 
 def _ddl(spark: SparkSession, ddl: str):

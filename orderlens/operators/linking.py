@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
 from orderlens.sources.tables import materialize
+from orderlens.streaming.state import VersionedTables
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
@@ -17,6 +18,21 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFr
     return kept.unionByName(batch.select(*target.columns))
 
 
+def merge_into(tables: VersionedTables, name: str, batch: DataFrame, key: str = "order_id") -> list[int]:
+    """``upsert`` a stored ``batch`` into the stored table ``name`` in place:
+    only blocks in which a row is new or differs are rewritten. Returns those
+    blocks; merging the same batch again finds none."""
+    current = tables.read(name, batch.schema, blocks=tables.touched(batch, key))
+    blocks = tables.touched(batch.exceptAll(current), key)
+    if blocks:
+        last = tables.last_committed()
+        batch_id = last[0] + 1 if last else 0
+        attempt = tables.new_attempt(batch_id)
+        merged = upsert(tables.read(name, batch.schema, blocks=blocks), batch.where(tables.block_of(key).isin(blocks)), key)
+        tables.commit(batch_id, attempt, tables.write(attempt, name, merged, tables.block_of(key), blocks))
+    return blocks
+
+
 def linked_groups(pairs: DataFrame, left: str = "order_id", right: str = "payment_txn_id") -> DataFrame:
     """Connected components of distinct (left, right) pairs, two pairs being
     linked when they share a left or a right value. Every pair gets

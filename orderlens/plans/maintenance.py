@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, ingest, linking
 from orderlens.schema import NUMERIC_IDS
-from orderlens.sources.tables import fresh_dir, read_table
+from orderlens.sources.tables import fresh_dir, materialize, read_table
+from orderlens.streaming.state import VersionedTables
 
 CUTOFF = "2024-01-01 00:00:00"
 
@@ -23,19 +24,14 @@ def ingest_feed_files(spark: SparkSession, tables: str, root: str | None = None)
 
 def upsert_clean_orders(spark: SparkSession, tables: str, cutoff: str = CUTOFF) -> DataFrame:
     """Clean the rows loaded before ``cutoff`` into the orders table, clean
-    the later rows on their own as a batch, and merge the batch into the
-    table by order id, writing a new version of the table; merging the same
-    batch twice leaves it unchanged."""
+    the later rows on their own as a batch, and merge the batch into the table
+    in place by order id."""
     feed = read_table(spark, tables, "order_feed")
-    at = F.lit(cutoff).cast("timestamp_ntz")
-    root = fresh_dir(spark, "upsert_clean_orders")
-    cleaning.clean_orders(feed.where(F.col("loaded_at") < at), NUMERIC_IDS).write.parquet(f"{root}/orders/v=0")
-    batch = cleaning.clean_orders(feed.where(F.col("loaded_at") >= at), NUMERIC_IDS)
-    batch.write.parquet(f"{root}/batch")
-    batch = spark.read.parquet(f"{root}/batch")
-    current = spark.read.parquet(f"{root}/orders/v=0")
-    linking.upsert(current, batch).write.parquet(f"{root}/orders/v=1")
-    return spark.read.parquet(f"{root}/orders/v=1")
+    early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    stored = VersionedTables(spark, fresh_dir(spark, "upsert_clean_orders"))
+    for part in (feed.where(early), feed.where(~early)):
+        linking.merge_into(stored, "orders", materialize(cleaning.clean_orders(part, NUMERIC_IDS), "order-batch"))
+    return stored.read("orders", NUMERIC_IDS)
 
 
 def linked_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

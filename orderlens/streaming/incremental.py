@@ -1,20 +1,20 @@
 """Incremental cleaning and aggregate maintenance for arriving order files.
 
-The cleaner keeps two tables: ``winners`` (per order id, the best complete
-row seen so far) and ``clean`` (per payment id, the best of the winners),
-the same survivors the batch cleaner picks. A new batch only recomputes
-the order ids it touches and the payment ids whose winners changed, and
-reports the rows it inserted into and deleted from ``clean``. Sums and
-counts downstream are kept current by adding inserted rows and
-subtracting deleted ones, so a later row that replaces an earlier winner
-corrects every aggregate it reached.
+The cleaner keeps three tables: ``winners`` (per order id, the best complete
+row seen so far), ``clean`` (per payment id, the best of the winners: the same
+survivors the batch cleaner picks) and ``reserve`` (the other winners, which
+return when the row before them goes). A new batch reads and rewrites only the
+blocks of the order and payment ids it touches, and reports the rows it inserted
+into and deleted from ``clean``. Sums and counts downstream are kept as one small
+table of changes per batch, inserted rows less deleted ones, so a later row that
+replaces an earlier winner corrects every aggregate it reached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import complete_rows, keep_first, survivor_order
@@ -24,34 +24,41 @@ from orderlens.streaming.state import VersionedTables
 
 def _keep(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     """Semi or anti join on ``key`` that keeps ``df``'s column order."""
-    return df.join(keys, key, how).select(*df.columns)
+    return df.join(keys.select(key), key, how).select(*df.columns)
 
 
-def clean_batch(tables: VersionedTables, raw: DataFrame, batch_id: int, attempt: str) -> tuple[DataFrame, DataFrame]:
-    """Fold raw feed rows into the cleaned state; write the new versions
-    under ``attempt`` and return (inserted, deleted) clean rows."""
-    spark = raw.sparkSession
+def clean_batch(tables: VersionedTables, raw: DataFrame, batch_id: int, attempt: str) -> tuple[DataFrame, DataFrame, list[tuple]]:
+    """Fold raw feed rows into the cleaned state; write the new blocks under
+    ``attempt`` and return (inserted, deleted) clean rows and the blocks' commit
+    entries."""
     schema = NUMERIC_IDS
-    columns = schema.names
-    winners_prev = tables.read("winners", schema, before=batch_id)
-    clean_prev = tables.read("clean", schema, before=batch_id)
 
-    new = complete_rows(raw, schema)
-    touched = new.select(ORDER_KEY).distinct()
-    old_touched = _keep(winners_prev, touched, ORDER_KEY, "left_semi")
-    won = keep_first(new.unionByName(old_touched), ORDER_KEY, survivor_order(columns, ORDER_KEY))
-    winners = _keep(winners_prev, touched, ORDER_KEY, "left_anti").unionByName(won)
-    winners.write.parquet(f"{attempt}/winners")
-    winners = spark.read.schema(schema).parquet(f"{attempt}/winners")
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{attempt}/_{name}")
+        return raw.sparkSession.read.schema(schema).parquet(f"{attempt}/_{name}")
 
-    moved = old_touched.select(PAYMENT_KEY).unionByName(won.select(PAYMENT_KEY)).distinct()
-    best = keep_first(_keep(winners, moved, PAYMENT_KEY, "left_semi"), PAYMENT_KEY, survivor_order(columns, PAYMENT_KEY))
-    clean_prev_moved = _keep(clean_prev, moved, PAYMENT_KEY, "left_semi")
-    _keep(clean_prev, moved, PAYMENT_KEY, "left_anti").unionByName(best).write.parquet(f"{attempt}/clean")
+    def best(df: DataFrame, key: str) -> DataFrame:
+        return keep_first(df, key, survivor_order(schema.names, key))
 
-    best.write.parquet(f"{attempt}/_best")
-    best = spark.read.schema(schema).parquet(f"{attempt}/_best")
-    return best.exceptAll(clean_prev_moved), clean_prev_moved.exceptAll(best)
+    new = stored(best(complete_rows(raw, schema), ORDER_KEY), "new")
+    blocks = tables.touched(new, ORDER_KEY)
+    old = tables.read("winners", schema, batch_id, blocks)
+    entries = tables.write(attempt, "winners", best(old.unionByName(new), ORDER_KEY), tables.block_of(ORDER_KEY), blocks)
+    met = _keep(old, new, ORDER_KEY, "left_semi")
+    won = best(met.unionByName(new), ORDER_KEY)
+    gained, lost = stored(won.exceptAll(met), "gained"), stored(met.exceptAll(won), "lost")
+
+    moved = gained.unionByName(lost)
+    blocks = tables.touched(moved, PAYMENT_KEY)
+    clean = tables.read("clean", schema, batch_id, blocks)
+    members = clean.unionByName(tables.read("reserve", schema, batch_id, blocks))
+    members = _keep(members, lost, ORDER_KEY, "left_anti").unionByName(gained)
+    kept = stored(best(members, PAYMENT_KEY), "kept")
+    entries += tables.write(attempt, "clean", kept, tables.block_of(PAYMENT_KEY), blocks)
+    entries += tables.write(attempt, "reserve", _keep(members, kept, ORDER_KEY, "left_anti"), tables.block_of(PAYMENT_KEY), blocks)
+
+    before, after = (_keep(df, moved, PAYMENT_KEY, "left_semi") for df in (clean, kept))
+    return stored(after.exceptAll(before), "inserted"), stored(before.exceptAll(after), "deleted"), entries
 
 
 def additive_delta(inserted: DataFrame, deleted: DataFrame, keys: Sequence[Column], measures: dict[str, Column]) -> DataFrame:
@@ -65,21 +72,9 @@ def additive_delta(inserted: DataFrame, deleted: DataFrame, keys: Sequence[Colum
     return both.groupBy(*names).agg(*[F.sum(n).alias(n) for n in measures])
 
 
-def merge_additive(prev: DataFrame, delta: DataFrame, keys: Sequence[str], measures: Sequence[str], alive: str) -> DataFrame:
-    """prev + delta per key; rows whose ``alive`` measure drops to 0 go."""
-    p = prev.select(*keys, *[F.col(m).alias(f"_p_{m}") for m in measures])
-    d = delta.select(*keys, *[F.col(m).alias(f"_d_{m}") for m in measures])
-    cond = [p[k].eqNullSafe(d[k]) for k in keys]
-    joined = p.join(d, cond, "full_outer")
-    out = joined.select(
-        *[F.coalesce(p[k], d[k]).alias(k) for k in keys],
-        *[(F.coalesce(F.col(f"_p_{m}"), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0))).alias(m) for m in measures],
-    )
-    return out.where(F.col(alive) != 0)
-
-
 class AggregateView:
-    """A keyed table of sums kept current from clean-table deltas."""
+    """A keyed table of sums kept current from clean-table changes. Keys whose
+    ``alive`` measure has dropped to 0 are gone."""
 
     def __init__(self, name: str, keys: dict[str, Column], measures: dict[str, Column], schema: str, alive: str):
         self.name = name
@@ -88,18 +83,20 @@ class AggregateView:
         self.schema = schema
         self.alive = alive
 
-    def apply(self, tables: VersionedTables, inserted: DataFrame, deleted: DataFrame, batch_id: int, attempt: str) -> None:
-        spark = inserted.sparkSession
-        prev = tables.read(self.name, _schema(spark, self.schema), before=batch_id)
-        keys = [v.alias(k) for k, v in self.keys.items()]
-        delta = additive_delta(inserted, deleted, keys, self.measures)
-        merged = merge_additive(prev, delta, list(self.keys), list(self.measures), self.alive)
-        target = _schema(spark, self.schema)
-        merged.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]).write.parquet(f"{attempt}/{self.name}")
+    def _typed(self, df: DataFrame) -> DataFrame:
+        target = df.sparkSession.createDataFrame([], self.schema).schema
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
+    def apply(self, tables: VersionedTables, inserted: DataFrame, deleted: DataFrame, batch_id: int, attempt: str) -> list[tuple]:
+        """Add one batch's changes; returns their commit entries."""
+        keys = [v.alias(k) for k, v in self.keys.items()]
+        return tables.append(attempt, self.name, self._typed(additive_delta(inserted, deleted, keys, self.measures)), batch_id)
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+    def totals(self, tables: VersionedTables) -> DataFrame:
+        """The sums after all committed batches."""
+        changes = tables.read(self.name, tables.spark.createDataFrame([], self.schema).schema)
+        sums = changes.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        return self._typed(sums.where(F.col(self.alive) != 0))
 
 
 def sales_measures() -> dict[str, Column]:
@@ -111,9 +108,9 @@ def run_clean_pipeline(tables: VersionedTables, views: Sequence[AggregateView])
 
     def on_batch(raw: DataFrame, batch_id: int) -> None:
         attempt = tables.new_attempt(batch_id)
-        inserted, deleted = clean_batch(tables, raw, batch_id, attempt)
+        inserted, deleted, entries = clean_batch(tables, raw, batch_id, attempt)
         for view in views:
-            view.apply(tables, inserted, deleted, batch_id, attempt)
-        tables.commit(batch_id, attempt)
+            entries += view.apply(tables, inserted, deleted, batch_id, attempt)
+        tables.commit(batch_id, attempt, entries)
 
     return on_batch

@@ -36,9 +36,9 @@ def _run(stream: DataFrame, checkpoint: str, on_batch) -> None:
     query.awaitTermination()
 
 
-def run_cleaning(spark: SparkSession, source: str, job_dir: str, views=(), files_per_batch: int = 1) -> VersionedTables:
+def run_cleaning(spark: SparkSession, source: str, job_dir: str, views=(), files_per_batch: int = 1, block_bits: int = 20) -> VersionedTables:
     """Keep the cleaned table (and ``views``) current as files arrive."""
-    tables = VersionedTables(spark, f"{job_dir}/state")
+    tables = VersionedTables(spark, f"{job_dir}/state", block_bits)
     _run(feed_stream(spark, source, files_per_batch), f"{job_dir}/checkpoint", run_clean_pipeline(tables, list(views)))
     return tables
 
@@ -62,7 +62,7 @@ def stream_hourly_sales(spark: SparkSession, source: str, job_dir: str, files_pe
     """Orders, units and revenue per country and hour, late lines included."""
     view = hourly_view()
     tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    return tables.read(view.name, _ddl(spark, view.schema))
+    return view.totals(tables)
 
 
 def failures_view() -> AggregateView:
@@ -84,7 +84,7 @@ def stream_payment_failure_rate(spark: SparkSession, source: str, job_dir: str,
     """Daily payments, failures and failure rate per payment type."""
     view = failures_view()
     tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    daily = tables.read(view.name, _ddl(spark, view.schema)).where("_known")
+    daily = view.totals(tables).where("_known")
     return daily.select(
         "payment_type", "window_start", "payments", "failures", (F.col("failures") / F.col("payments")).alias("failure_rate")
     )
@@ -105,7 +105,7 @@ def incremental_monthly_category_sales(spark: SparkSession, source: str, job_dir
     lines and for rows that replace earlier winners."""
     view = monthly_view()
     tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    out = tables.read(view.name, _ddl(spark, view.schema))
+    out = view.totals(tables)
     return out.select("year", "month", "product_category", "units", "orders", "revenue")
 
 
@@ -123,26 +123,22 @@ def stream_top_category_by_country(spark: SparkSession, source: str, job_dir: st
     """Top-selling categories per country from the maintained totals."""
     view = country_category_view()
     tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    totals = tables.read(view.name, _ddl(spark, view.schema))
+    totals = view.totals(tables)
     top = top_ranked(totals, ["country"], "units", 1)
     return top.select("country", "product_category", "units", "orders", "revenue", "rank")
 
 
 def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1, alert_above: float = 0.05) -> DataFrame:
-    """Share of dirty raw rows per file, kept by a streaming aggregation;
-    each batch's updated files are merged into the result table."""
+    """Share of dirty raw rows per file, kept by a streaming aggregation. Each
+    batch adds the new counts of its files; a file's largest are its latest."""
     tables = VersionedTables(spark, f"{job_dir}/state")
-    schema = "src_file string, rows bigint, dirty_rows bigint"
     counts = feed_stream(spark, source, files_per_batch).groupBy("src_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(any_dirty(BUSINESS_COLUMNS)).alias("dirty_rows")
     )
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         attempt = tables.new_attempt(batch_id)
-        prev = tables.read("by_file", _ddl(spark, schema), before=batch_id)
-        kept = prev.join(updated.select("src_file"), "src_file", "left_anti").select(*prev.columns)
-        kept.unionByName(updated.select(*prev.columns)).write.parquet(f"{attempt}/by_file")
-        tables.commit(batch_id, attempt)
+        tables.commit(batch_id, attempt, tables.append(attempt, "by_file", updated, batch_id))
 
     query = (
         counts.writeStream.outputMode("update")
@@ -152,7 +148,8 @@ def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, files_per
         .start()
     )
     query.awaitTermination()
-    out = tables.read("by_file", _ddl(spark, schema))
+    seen = tables.read("by_file", counts.schema)
+    out = seen.groupBy("src_file").agg(F.max("rows").alias("rows"), F.max("dirty_rows").alias("dirty_rows"))
     rate = (F.col("dirty_rows") / F.col("rows")).cast("double")
     return out.select("src_file", "rows", "dirty_rows", rate.alias("dirty_rate"), (rate > alert_above).alias("alert"))
 
@@ -162,8 +159,3 @@ def by_run(before: DataFrame, after: DataFrame) -> DataFrame:
     in it ``before``, when the job had stopped, and 2 for rows that came since."""
     kept = after.intersect(before).withColumn("run", F.lit(1))
     return kept.unionByName(after.exceptAll(before).withColumn("run", F.lit(2)))
-
-
-def _ddl(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
-

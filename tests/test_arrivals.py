@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from orderlens.operators import ingest
+from orderlens.functions.predicates import any_dirty
+from orderlens.operators import ingest, linking
 from orderlens.plans.orders import cleaned_feed
 from orderlens.plans.synthetic import trend_round_trip
 from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA
 from orderlens.sources.tables import fresh_dir, read_table
 from orderlens.streaming import jobs
+from orderlens.streaming.state import VersionedTables
 
 
 def test_loading_resumes_after_a_stop(spark):
@@ -42,7 +44,7 @@ def test_streams_resume_and_equal_the_batch(spark, tiny):
     states = []
     for part in (feed.where(before), feed.where(~before)):
         part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
-        tables = jobs.run_cleaning(spark, f"{root}/landing", f"{root}/job", views)
+        tables = jobs.run_cleaning(spark, f"{root}/landing", f"{root}/job", views, block_bits=9)
         states.append((tables.last_committed()[0], tables.read("clean", jobs.NUMERIC_IDS)))
     assert [batch for batch, _ in states] == [0, 1]
 
@@ -54,10 +56,33 @@ def test_streams_resume_and_equal_the_batch(spark, tiny):
     for view in views:
         keys = [value.alias(name) for name, value in view.keys.items()]
         expected = clean.select(*keys, *(m.alias(n) for n, m in view.measures.items())).groupBy(*view.keys).agg(*(F.sum(m).alias(m) for m in view.measures))
-        assert sorted(map(tuple, tables.read(view.name, jobs._ddl(spark, view.schema)).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+        assert sorted(map(tuple, view.totals(tables).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
 def test_planted_trends_come_back_despite_faults(spark, tiny):
     found = trend_round_trip(spark, tiny).where("expected >= 20").collect()
     assert {"category", "year", "month", "hour"} <= {r.draw for r in found}
     assert [r for r in found if not r.recovered] == []
+
+
+def test_merging_a_batch_rewrites_only_changed_blocks(spark):
+    tables = VersionedTables(spark, fresh_dir(spark, "merge-test"), block_bits=4)
+    schema = "order_id bigint, city string"
+    first = spark.createDataFrame([(i, "Oslo") for i in range(64)], schema)
+    batch = spark.createDataFrame([(3, "Oslo"), (17, "Rome"), (80, None)], schema)
+    assert sorted(linking.merge_into(tables, "orders", first)) == [0, 1, 2, 3]
+    assert sorted(linking.merge_into(tables, "orders", batch)) == [1, 5]
+    version = tables.last_committed()
+    assert linking.merge_into(tables, "orders", batch) == [] and tables.last_committed() == version
+    got = {r.order_id: r.city for r in tables.read("orders", first.schema).collect()}
+    assert got == {i: "Oslo" for i in range(64)} | {17: "Rome", 80: None}
+
+
+def test_dirty_rate_counts_files_that_arrive_in_parts(spark, tiny):
+    feed, root = read_table(spark, tiny, "order_feed"), fresh_dir(spark, "dirty-test")
+    early = F.pmod(F.xxhash64("order_id"), F.lit(2)) == 0
+    for part in (feed.where(early), feed.where(F.coalesce(~early, F.lit(True)))):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = jobs.dirty_rate_by_file(spark, f"{root}/landing", f"{root}/job")
+    expected = feed.groupBy("src_file").agg(F.count("*"), F.count_if(any_dirty(BUSINESS_COLUMNS)))
+    assert sorted(tuple(r)[:3] for r in got.collect()) == sorted(map(tuple, expected.collect()))

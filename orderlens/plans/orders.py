@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, profiling, quarantine
-from orderlens.schema import DEDUP_KEYS, NUMERIC_IDS
-from orderlens.sources.tables import output_dir, read_table
+from orderlens.functions.predicates import any_dirty
+from orderlens.operators import cleaning, inference, profiling, quarantine, repair, star
+from orderlens.schema import BUSINESS_COLUMNS, DEDUP_KEYS, NUMERIC_IDS
+from orderlens.sources.csv import read_csv, write_csv
+from orderlens.sources.tables import materialize, output_dir, read_table
 
 
 def cleaned_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,3 +107,37 @@ def column_fault_counts(spark: SparkSession, tables: str) -> DataFrame:
 def preview_orders(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     """The n cleaned orders with the smallest order ids, all columns."""
     return cleaned_feed(spark, tables).orderBy("order_id").limit(n)
+
+
+def infer_feed_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Work out each feed column's type from its values alone, then load the
+    feed from headed CSV with those types; returns the types found."""
+    out = output_dir(spark, "infer_feed_schema")
+    feed = read_table(spark, tables, "order_feed").select(*BUSINESS_COLUMNS)
+    found = materialize(inference.infer_types(feed), "feed-types")
+    write_csv(feed, f"{out}/orders_csv")
+    types = {r.column_name: r.strict_type for r in found.collect()}
+    inference.apply_types(read_csv(spark, f"{out}/orders_csv"), types).write.mode("overwrite").parquet(f"{out}/orders")
+    return found
+
+
+def repair_feed_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Repair the feed's known faults and write it as an ``order_feed`` table
+    that every order job can read, with the dirty rows before and after."""
+    out = output_dir(spark, "repair_feed_orders")
+    feed, catalog, weights = (read_table(spark, tables, t) for t in ("order_feed", "catalog", "draw_weights"))
+    repair.repair_feed(feed, catalog, weights).write.mode("overwrite").parquet(f"{out}/order_feed.parquet")
+    repaired = read_table(spark, out, "order_feed")
+    dirty = F.count_if(any_dirty(BUSINESS_COLUMNS)).alias("dirty_rows")
+    counts = [df.agg(dirty).select(F.lit(stage).alias("stage"), "dirty_rows") for stage, df in (("before", feed), ("after", repaired))]
+    counts[0].unionByName(counts[1]).write.mode("overwrite").json(f"{out}/dirty_counts")
+    return repaired
+
+
+def publish_report_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the cleaned orders as a fact table and five dimension tables for
+    report tools; returns the written tables joined again."""
+    out = output_dir(spark, "publish_report_tables")
+    orders = materialize(cleaned_feed(spark, tables), "report-orders")
+    star.write_star(orders, out)
+    return star.read_star(orders, out)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import analytics
+from orderlens.operators import analytics, trends
 from orderlens.plans.orders import cleaned_feed
 
 
@@ -151,3 +151,9 @@ def sales_report(spark: SparkSession, tables: str) -> DataFrame:
         report = report.unionByName(p)
     report.write.mode("overwrite").parquet(f"{out}/answers")
     return spark.read.parquet(f"{out}/answers")
+
+
+def find_order_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Which categories, payment types, places and times go together in the
+    cleaned orders, and how strongly, without knowing any planted weights."""
+    return trends.trait_pairs(cleaned_feed(spark, tables), trends.order_traits())

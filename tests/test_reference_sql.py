@@ -22,7 +22,7 @@ def test_matches_reference_sql(spark, tiny, name):
     assert_same(actual, expected)
 
 
-@pytest.mark.parametrize("name", ["clean_orders", "top_category_by_country", "duplicate_analysis", "clean_stage_counts", "column_fault_counts", "profile_orders", "validate_feed_files", "repeated_file_deliveries", "domain_rule_violations", "product_popularity_by_country_month", "top_locations"])
+@pytest.mark.parametrize("name", ["clean_orders", "top_category_by_country", "duplicate_analysis", "clean_stage_counts", "column_fault_counts", "profile_orders", "validate_feed_files", "repeated_file_deliveries", "domain_rule_violations", "product_popularity_by_country_month", "top_locations", "find_order_trends", "infer_feed_schema", "repair_feed_orders"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     expected = duck_rows(duck(odd), reference_sql(name))
     actual = spark_rows(job(name)(spark, odd))

@@ -264,3 +264,42 @@ def retention(orders: DataFrame, first_year: int = 2021, last_year: int = 2024)
         "cohort", "months_later", size.alias("cohort_size"), customers.alias("customers"),
         (customers / size).alias("retention"), F.coalesce(now.revenue, F.lit(0).cast(REVENUE)).alias("revenue"),
     )
+
+
+def sales_answers(orders: DataFrame) -> DataFrame:
+    """What sells best, when each category sells, where and at what hour orders
+    come in, overall and per country, as long rows (question, country, item,
+    orders, units, revenue, rank) with every month, location and hour."""
+    none = F.lit(None).cast("string")
+
+    def rows(question, df, country, item, units=None):
+        return df.select(
+            F.lit(question).alias("question"),
+            (F.col(country) if country else none).alias("country"),
+            item.cast("string").alias("item"),
+            F.col("orders").cast("bigint").alias("orders"),
+            (F.col(units) if units else F.lit(None)).cast("bigint").alias("units"),
+            F.col("revenue").alias("revenue"),
+            F.col("rank").cast("int").alias("rank"),
+        )
+
+    monthly = monthly_popularity(orders, ["product_category"])
+    by_month = top_ranked(monthly, ["product_category"], "units", 12).withColumn("revenue", F.lit(None).cast("decimal(28,2)"))
+    monthly_c = monthly_popularity(orders, ["country", "product_category"])
+    by_month_c = top_ranked(monthly_c, ["country", "product_category"], "units", 12).withColumn(
+        "revenue", F.lit(None).cast("decimal(28,2)")
+    )
+    locations = top_locations(orders)
+    parts = [
+        rows("top_category", top_category(orders), None, F.col("product_category"), "units"),
+        rows("top_category", top_category(orders, by=["country"]), "country", F.col("product_category"), "units"),
+        rows("popularity_by_month", by_month, None, F.concat_ws(" month ", "product_category", "month"), "units"),
+        rows("popularity_by_month", by_month_c, "country", F.concat_ws(" month ", "product_category", "month"), "units"),
+        rows("top_location", locations, "country", F.coalesce("city", "level")),
+        rows("peak_hour", peak_times(orders, "hour"), None, F.col("hour")),
+        rows("peak_hour", peak_times(orders, "hour", by=["country"]), "country", F.col("hour")),
+    ]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return report

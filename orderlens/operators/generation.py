@@ -109,6 +109,18 @@ def invented_name(seed, key: str) -> Column:
     return F.concat_ws(" ", pick_first, pick_last)
 
 
+def drawn_instant(seed, key: str) -> Column:
+    """The instant of a drawn ``_year``, ``_month`` and ``_hour`` (UTC), with a
+    uniform day of that month and a uniform minute."""
+    year, month = F.col("_year").cast("int"), F.col("_month").cast("int")
+    days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    day = (F.lit(1) + F.pmod(uniform_hash(seed, "day", key), days)).cast("int")
+    minute = uniform_int(seed, "minute", key, 0, 59).cast("int")
+    wall = F.make_timestamp_ntz(year, month, day, F.col("_hour").cast("int"), minute, F.lit(0))
+    epoch = F.lit("1970-01-01 00:00:00").cast(TimestampNTZType())
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall))
+
+
 def usable_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("category").isNotNull() & F.col("unit_price").isNotNull())
 
@@ -153,13 +165,6 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, weights: DataFrame,
     df = weighted_choice(df, bounds, "website", "ecommerce_website_name", seed)
     df = weighted_choice(df, bounds, "failure_reason", "_reason", seed, given=F.col("payment_type"))
 
-    year, month = F.col("_year").cast("int"), F.col("_month").cast("int")
-    days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    day = (F.lit(1) + F.pmod(uniform_hash(seed, "day", "order_id"), days)).cast("int")
-    minute = uniform_int(seed, "minute", "order_id", 0, 59).cast("int")
-    wall = F.make_timestamp_ntz(year, month, day, F.col("_hour").cast("int"), minute, F.lit(0))
-    epoch = F.lit("1970-01-01 00:00:00").cast(TimestampNTZType())
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall))
     qty = uniform_int(seed, "qty", "order_id", 18, 80).cast("int")
     success = F.pmod(uniform_hash(seed, "success", "order_id"), F.lit(10)) < 7
 
@@ -173,7 +178,7 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, weights: DataFrame,
         "payment_type",
         qty.alias("qty"),
         F.round(F.col("unit_price") * qty, 2).cast("double").alias("price"),
-        instant.alias("datetime"),
+        drawn_instant(seed, "order_id").alias("datetime"),
         "country",
         "city",
         "ecommerce_website_name",

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, StringType, StructType, TimestampNTZT
 from orderlens.functions.parse import parse_as, wall_clock_text
 from orderlens.functions.predicates import CURRENCY_PREFIX, PLACEHOLDER, any_dirty
 from orderlens.schema import BUSINESS_COLUMNS, DEDUP_KEYS, DOMAIN_COLUMNS, NUMERIC_IDS
+from orderlens.sources.tables import materialize
 
 
 def as_text(df: DataFrame, column: str) -> Column:
@@ -79,20 +80,24 @@ def duplicate_analysis(complete: DataFrame, keys: Sequence[str] = DEDUP_KEYS, co
     """For each key value held by more than one row: rows, distinct rows and
     the other columns whose values differ among them, in schema order.
 
-    Rows are first collapsed to distinct rows with their multiplicity, so a
-    large group of exact copies is combined on the map side. A column holds
-    several values in a group when its min and max differ, or when it has
-    both NULL and non-NULL cells; this needs only plain aggregates.
+    Repeated keys are found first, from the key columns alone, and only their
+    rows are compared. These are collapsed to distinct rows with their
+    multiplicity, so a large group of exact copies is combined on the map side.
+    A column holds several values in a group when its min and max differ, or
+    when it has both NULL and non-NULL cells; this needs only plain aggregates.
     """
     columns = list(columns)
-    distinct = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = materialize(duplicate_keys(complete, keys), "repeated-keys")
     parts = []
     for k in keys:
         others = [c for c in columns if c != k]
         aggs = [F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")]
         for i, c in enumerate(others):
             aggs += [F.min(c).alias(f"_mn{i}"), F.max(c).alias(f"_mx{i}"), F.count(c).alias(f"_nn{i}")]
-        g = distinct.groupBy(F.col(k).cast("bigint").alias("key_value")).agg(*aggs).where(F.col("rows") > 1)
+        mine = repeated.where(F.col("key_column") == k).select("key_value")
+        rows = complete.withColumn("key_value", F.col(k).cast("bigint")).join(mine, "key_value", "left_semi")
+        distinct = rows.groupBy("key_value", *columns).agg(F.count(F.lit(1)).alias("_copies"))
+        g = distinct.groupBy("key_value").agg(*aggs)
         differs = [
             F.when(
                 (F.col(f"_mn{i}") != F.col(f"_mx{i}"))

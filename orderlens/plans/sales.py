@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import analytics, trends
 from orderlens.plans.orders import cleaned_feed
+from orderlens.sources.tables import output_dir
 
 
 def top_category(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,50 +107,11 @@ def customer_retention(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, tables: str) -> DataFrame:
-    """The four sales questions in one run, overall and per country, as
-    long rows (question, country, item, orders, units, revenue, rank): all
-    months of every category, all locations and all hours with their ranks. The
+    """The four sales questions in one run, overall and per country. The
     cleaned orders are written once and every answer reads them."""
-    from pyspark.sql import functions as F
-
-    from orderlens.sources.tables import output_dir
-
     out = output_dir(spark, "sales_report")
     cleaned_feed(spark, tables).write.mode("overwrite").parquet(f"{out}/orders")
-    orders = spark.read.parquet(f"{out}/orders")
-    none = F.lit(None).cast("string")
-
-    def rows(question, df, country, item, units=None):
-        return df.select(
-            F.lit(question).alias("question"),
-            (F.col(country) if country else none).alias("country"),
-            item.cast("string").alias("item"),
-            F.col("orders").cast("bigint").alias("orders"),
-            (F.col(units) if units else F.lit(None)).cast("bigint").alias("units"),
-            F.col("revenue").alias("revenue"),
-            F.col("rank").cast("int").alias("rank"),
-        )
-
-    monthly = analytics.monthly_popularity(orders, ["product_category"])
-    by_month = analytics.top_ranked(monthly, ["product_category"], "units", 12).withColumn("revenue", F.lit(None).cast("decimal(28,2)"))
-    monthly_c = analytics.monthly_popularity(orders, ["country", "product_category"])
-    by_month_c = analytics.top_ranked(monthly_c, ["country", "product_category"], "units", 12).withColumn(
-        "revenue", F.lit(None).cast("decimal(28,2)")
-    )
-    locations = analytics.top_locations(orders)
-    parts = [
-        rows("top_category", analytics.top_category(orders), None, F.col("product_category"), "units"),
-        rows("top_category", analytics.top_category(orders, by=["country"]), "country", F.col("product_category"), "units"),
-        rows("popularity_by_month", by_month, None, F.concat_ws(" month ", "product_category", "month"), "units"),
-        rows("popularity_by_month", by_month_c, "country", F.concat_ws(" month ", "product_category", "month"), "units"),
-        rows("top_location", locations, "country", F.coalesce("city", "level")),
-        rows("peak_hour", analytics.peak_times(orders, "hour"), None, F.col("hour")),
-        rows("peak_hour", analytics.peak_times(orders, "hour", by=["country"]), "country", F.col("hour")),
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    report.write.mode("overwrite").parquet(f"{out}/answers")
+    analytics.sales_answers(spark.read.parquet(f"{out}/orders")).write.mode("overwrite").parquet(f"{out}/answers")
     return spark.read.parquet(f"{out}/answers")
 
 

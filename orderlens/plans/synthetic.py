@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parse import instant_to_utc_wall_clock, payment_succeeded
-from orderlens.operators import cleaning, faults, generation, weights
+from orderlens.operators import analytics, cleaning, faults, generation, lookalike, weights
 from orderlens.plans.orders import cleaned_feed
 from orderlens.schema import RAW_SCHEMA, TEXT_IDS
 from orderlens.sources.csv import read_csv, write_csv
-from orderlens.sources.tables import fresh_dir, output_dir, read_table
+from orderlens.sources.tables import fresh_dir, materialize, output_dir, read_table
 
 # Generated orders per catalog row when no size is given.
 ORDERS_PER_PRODUCT = 10
@@ -36,6 +36,15 @@ def generate_orders(spark: SparkSession, tables: str) -> DataFrame:
     return orders
 
 
+def generate_lookalike_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """Synthetic orders with the trends of the cleaned feed but none of its
+    customers or payments, also written as headed CSV."""
+    real = materialize(cleaned_feed(spark, tables), "lookalike-source")
+    orders = materialize(lookalike.generate_lookalikes(real), "lookalikes")
+    write_csv(orders, f"{output_dir(spark, 'generate_lookalike_orders')}/orders_csv")
+    return orders
+
+
 def weight_fit_check(spark: SparkSession, tables: str) -> DataFrame:
     """How closely the generator's stored output follows the weights."""
     orders = read_table(spark, tables, "web_orders")
@@ -76,12 +85,14 @@ def trend_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     equals a certain one. Injected values don't count as draws, and values of
     which nothing was seen are not recovered.
     Countries are drawn given the category, so their marginal is tested
-    through the (category, country) rows rather than the base weights."""
+    through the (category, country) rows rather than the base weights. The sales
+    questions are answered on the same cleaned result, as for a real feed."""
     orders = generated(spark, tables)
     rows, _ = corrupted(spark, orders)
     path = fresh_dir(spark, "trend_round_trip") + "/orders_csv"
     write_csv(rows, path)
-    clean = cleaning.clean_orders(read_csv(spark, path, RAW_SCHEMA), TEXT_IDS)
+    clean = materialize(cleaning.clean_orders(read_csv(spark, path, RAW_SCHEMA), TEXT_IDS), "trend-orders")
+    analytics.sales_answers(clean).write.mode("overwrite").parquet(f"{output_dir(spark, 'trend_round_trip')}/answers")
     fit = weights.weight_fit(clean, read_table(spark, tables, "draw_weights"), F.col("datetime"), ~payment_succeeded("payment_txn_success"), known_only=True)
     fit = fit.where(F.col("draw") != "country")
     return fit.withColumn("recovered", F.coalesce(F.abs("z") < 5, (F.col("observed") > 0) & (F.col("observed") == F.col("expected"))))

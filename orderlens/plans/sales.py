@@ -8,10 +8,11 @@ payments count as sales unless a job says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import analytics, trends
+from orderlens.operators import analytics, prediction, trends
 from orderlens.plans.orders import cleaned_feed
-from orderlens.sources.tables import output_dir
+from orderlens.sources.tables import materialize, output_dir
 
 
 def top_category(spark: SparkSession, tables: str) -> DataFrame:
@@ -119,3 +120,16 @@ def find_order_trends(spark: SparkSession, tables: str) -> DataFrame:
     """Which categories, payment types, places and times go together in the
     cleaned orders, and how strongly, without knowing any planted weights."""
     return trends.trait_pairs(cleaned_feed(spark, tables), trends.order_traits())
+
+
+def payment_failure_model(spark: SparkSession, tables: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """How likely each payment from ``cutoff`` on is to fail, learnt from the
+    orders before it."""
+    rows = materialize(prediction.failure_features(cleaned_feed(spark, tables)), "failure-features")
+    early = F.col("datetime") < F.lit(cutoff).cast("timestamp_ntz")
+    return prediction.score_failures(rows.where(early), rows.where(~early))
+
+
+def monthly_units_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Next year's monthly units per category, from trend and season."""
+    return prediction.forecast_units(materialize(cleaned_feed(spark, tables), "forecast-orders"))

@@ -31,8 +31,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without the lines that ten or more of them share, which only the
+    first of them keeps: a text with many copies stays whole once."""
+    return dedup_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

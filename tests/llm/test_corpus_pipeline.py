@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, line_dedup, near_dedup, run
 
 
 def test_stages_keep_columns_and_decide(documents, odd_rows, spark):
@@ -19,6 +19,14 @@ def test_stages_keep_columns_and_decide(documents, odd_rows, spark):
     assert all(r.n_tokens == len(r.ids) for r in last)
 
 
+def test_text_with_many_copies_stays_once(documents, spark):
+    words = "amber brook cedar delta ember fjord grove heath inlet knoll larch marsh"
+    texts = ["\n".join(f"{w} {words[k:]} {k}{i}" for i, w in enumerate(words.split())) for k in (0, 30)]
+    docs = documents([(100 * k + i, text) for k, text in enumerate(texts) for i in range(12)])
+    left = near_dedup(spark, line_dedup(spark, docs, ""), "").collect()
+    assert sorted((r.doc_id, r.text, r.n_chars) for r in left if r.text) == [(100 * k, text, len(text)) for k, text in enumerate(texts)]
+
+
 def test_run_on_empty_table(documents, tmp_path, spark):
     documents([(1, "a")]).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []

@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes (spark, docs, tables) and returns the documents it keeps, in
-the columns it got; the last returns their token ids. ``run`` writes every
+the columns it got; mixing may repeat some. The last returns their token ids. ``run`` writes every
 stage's result to the shared folder before the next begins, so that a lost
 executor costs one stage at most.
 """
@@ -42,8 +42,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """A draw of documents whose sources, languages and topics are balanced."""
-    return _without(docs, mix(docs), ~F.col("drawn"))
+    """A draw of documents whose sources, languages and topics are balanced. Those
+    drawn more than once are repeated. Rows that share a ``doc_id`` follow the one
+    drawn least; rows without one stay."""
+    draws = mix(docs).groupBy(F.col("doc_id").alias("__drawn_doc")).agg(F.min("draws").alias("__draws")).where("__draws != 1")
+    times = F.coalesce("__draws", F.lit(1))
+    drawn = docs.join(draws, F.col("doc_id") == F.col("__drawn_doc"), "left")
+    return drawn.withColumn("__draw", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Words are counted per cell of source, language and topic. The cells' weights
 are raked to one margin after the other until all margins match their targets;
 a cell's weight over its words is the rate at which its documents are drawn.
+Documents of rare cells may be drawn more than once.
 Everything runs as column expressions on the table of cells.
 """
 
@@ -69,21 +70,25 @@ def fit(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def mix(docs: DataFrame, keep: float = 0.8, targets: dict[str, DataFrame] | None = None, topics: dict[str, str] | None = None, seed: int = 0) -> DataFrame:
-    """``doc_id, source, lang, topic, n_words, probability, drawn`` of every row.
+    """``doc_id, source, lang, topic, n_words, probability, drawn, draws`` of every row.
 
-    ``keep`` is the share of all words to draw. A document's probability is
-    ``keep`` times its cell's weight over the cell's words, 1 at most; a hash of
-    the seed and the ``doc_id`` decides, so repeated rows are drawn together. ``targets``
-    maps a margin to a table ``margin, target`` of relative weights. Documents
-    without words can't bear weight and are drawn with probability ``keep``.
+    ``keep`` is the share of all words to draw. A document's rate is ``keep``
+    times its cell's weight over the cell's words. It is drawn as often as the
+    rate's whole part says, and once more with the chance that its fraction
+    gives, so the words of all ``draws`` meet the targets on average, those of
+    rare cells too. ``probability`` is the chance of at least one draw. A hash of
+    the seed and the ``doc_id`` decides, so repeated rows are drawn together.
+    ``targets`` maps a margin to a table ``margin, target`` of relative weights.
+    Documents without words can't bear weight; their rate is ``keep``.
     """
     rows = materialize(with_cells(docs, topics), "mix-documents")
     cells = materialize(rows.where("n_words > 0").groupBy(*MARGINS).agg(F.sum("n_words").alias("words")), "mix-cells")
     fitted = fit(cells, {m: (targets or {}).get(m) or natural_targets(cells, m) for m in MARGINS})
-    rate = fitted.select(*MARGINS, F.least(F.lit(1.0), F.col("weight") / F.col("words") * keep).alias("rate"))
-    probability = F.when(F.col("n_words") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(keep)
-    draw = uniform_hash(seed, "mix", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) / float(2**52)
+    rates = fitted.select(*MARGINS, (F.col("weight") / F.col("words") * keep).alias("rate"))
+    rate = F.when(F.col("n_words") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(keep)
+    at = uniform_hash(seed, "mix", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) / float(2**52)
+    draws = F.floor("rate") + (at < F.col("rate") - F.floor("rate")).cast("int")
     return (
-        rows.join(rate, list(MARGINS), "left").withColumn("probability", probability)
-        .select("doc_id", *MARGINS, "n_words", "probability", (draw < F.col("probability")).alias("drawn"))
+        rows.join(rates, list(MARGINS), "left").withColumn("rate", rate).withColumn("draws", draws.cast("int"))
+        .select("doc_id", *MARGINS, "n_words", F.least(F.lit(1.0), "rate").alias("probability"), (F.col("draws") > 0).alias("drawn"), "draws")
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, line_dedup, near_dedup, run
+from collections import Counter
+
+from corpus_pipeline import STAGES, line_dedup, mix_sources, near_dedup, run
+from orderlens.llm.mixing import mix
 
 
 def test_stages_keep_columns_and_decide(documents, odd_rows, spark):
@@ -27,6 +30,13 @@ def test_text_with_many_copies_stays_once(documents, spark):
     assert sorted((r.doc_id, r.text, r.n_chars) for r in left if r.text) == [(100 * k, text, len(text)) for k, text in enumerate(texts)]
 
 
+def test_documents_enter_the_mix_as_often_as_drawn(documents, spark):
+    docs = documents([(i, "words under a licence" if i % 40 == 0 else "words of any other kind " * 9) for i in range(400)])
+    draws = {r.doc_id: r.draws for r in mix(docs).collect()}
+    assert max(draws.values()) > 1 and min(draws.values()) == 0
+    assert Counter(r.doc_id for r in mix_sources(spark, docs, "").collect()) == Counter(draws)
+
+
 def test_run_on_empty_table(documents, tmp_path, spark):
     documents([(1, "a")]).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []

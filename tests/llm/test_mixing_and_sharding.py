@@ -38,6 +38,22 @@ def test_draw_follows_probabilities(spark):
     assert 0.5 < sum(r.probability * r.n_words for r in rows) / sum(r.n_words for r in rows) <= 0.6 + 1e-6
 
 
+def test_drawn_words_meet_targets_of_rare_cells(spark):
+    """Legal texts have a seventh of the documents and shall have half the words."""
+    docs = corpus(spark)
+    wanted = {"source": {"s0": 1.0, "s1": 1.0, "s2": 1.0, "s3": 1.0}, "lang": {"en": 5.0, "de": 3.0, "fr": 2.0}, "topic": {"general": 0.5, "legal": 0.5}}
+    targets = {m: spark.createDataFrame(list(t.items()), f"{m} string, target double") for m, t in wanted.items()}
+    rows = mixing.mix(docs, targets=targets).collect()
+    total = sum(r.draws * r.n_words for r in rows)
+    assert total == pytest.approx(0.8 * sum(r.n_words for r in rows), rel=0.05)
+    assert all(r.drawn == (r.draws > 0) for r in rows)
+    for margin, values in wanted.items():
+        got = defaultdict(float)
+        for r in rows:
+            got[r[margin]] += r.draws * r.n_words / total
+        assert got == pytest.approx({v: w / sum(values.values()) for v, w in values.items()}, abs=0.03)
+
+
 def test_mix_of_odd_rows(documents, odd_rows):
     rows = mixing.mix(documents(odd_rows)).collect()
     assert len(rows) == len(odd_rows)

@@ -2,8 +2,8 @@
 
 Each document gets a few shape measures. Mergeable quantile sketches of every
 measure per language and source give fences: a document fails where it lies far
-outside the middle half of its own group. Everything runs as column
-expressions.
+outside the middle half of its own group, or, for symbols and repetition, far
+above it. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ REACH = 3.0
 #: The counts that are judged per word, each with the least spread that counts
 #: as one: groups that are all alike still allow for small differences.
 MEASURES = {"word_chars": 2.0, "n_symbols": 0.1, "n_dup_lines": 0.05, "n_repeat_words": 0.1}
+#: The measures that a document can have too little of. Having few symbols or
+#: repeats is no fault, however many the rest of the group has.
+TWO_SIDED = {"word_chars"}
 
 
 def _per_word(count: str) -> Column:
@@ -82,15 +85,18 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fences(measured: DataFrame) -> DataFrame:
-    """The lowest and highest value of each measure that passes, per ``lang``
-    and ``source``, from quantile sketches of documents with words."""
+    """The highest value of each measure that passes, and the lowest of those in
+    ``TWO_SIDED``, per ``lang`` and ``source``, from quantile sketches of
+    documents with words."""
     groups = measured.where("n_words > 0").groupBy("lang", "source")
     sketches = groups.agg(*(F.kll_sketch_agg_double(_per_word(name)).alias(name) for name in MEASURES))
     limits = []
     for name, least in MEASURES.items():
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
         room = F.greatest(high - low, F.lit(least)) * REACH
-        limits += [(low - room).alias(f"{name}_low"), (high + room).alias(f"{name}_high")]
+        limits.append((high + room).alias(f"{name}_high"))
+        if name in TWO_SIDED:
+            limits.append((low - room).alias(f"{name}_low"))
     return sketches.select(F.col("lang").alias("f_lang"), F.col("source").alias("f_source"), *limits)
 
 
@@ -105,7 +111,9 @@ def judge(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     inside = F.lit(True)
     for name in MEASURES:
-        inside &= _per_word(name).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+        inside &= _per_word(name) <= F.col(f"{name}_high")
+        if name in TWO_SIDED:
+            inside &= _per_word(name) >= F.col(f"{name}_low")
     same_group = F.col("lang").eqNullSafe(F.col("f_lang")) & F.col("source").eqNullSafe(F.col("f_source"))
     limits = materialize(fences(measured), "quality-fences")
     verdict = F.when(F.col("base_failed"), False).otherwise(F.coalesce(inside, F.lit(False)))

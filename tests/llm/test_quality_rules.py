@@ -37,5 +37,16 @@ def test_thresholds_follow_the_group(spark):
     assert kept == {*range(40), *range(50, 90), 101}
 
 
+def test_plain_text_passes_among_marked_ones(spark):
+    """Few symbols and repeated lines are no fault where most texts have many."""
+    plain = " ".join(f"word{i}" for i in range(30))
+    marked = " ".join(f"word{i} #" for i in range(30))
+    listed = "\n".join(f"word{i}\n-" for i in range(30))
+    rows = [(i, marked, "en", "code") for i in range(40)] + [(50 + i, listed, "en", "lists") for i in range(40)]
+    rows += [(100, plain, "en", "code"), (101, plain, "en", "lists")]
+    kept = {r.doc_id for r in judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).where("kept").collect()}
+    assert kept == {*range(40), *range(50, 90), 100, 101}
+
+
 def test_empty_table(documents):
     assert judge(documents([(1, "a")]).limit(0)).collect() == []

@@ -22,15 +22,17 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 #: How many times the spread of the middle half a document may lie outside it.
 REACH = 3.0
 #: The counts that are judged per word, each with the least spread that counts
-#: as one: groups that are all alike still allow for small differences.
-MEASURES = {"word_chars": 2.0, "n_symbols": 0.1, "n_dup_lines": 0.05, "n_repeat_words": 0.1}
+#: as one: groups that are all alike still allow for small differences. Word
+#: length is judged by its logarithm, so that half and double are as far off.
+MEASURES = {"word_chars": 0.25, "n_symbols": 0.1, "n_dup_lines": 0.05, "n_repeat_words": 0.1}
 #: The measures that a document can have too little of. Having few symbols or
 #: repeats is no fault, however many the rest of the group has.
 TWO_SIDED = {"word_chars"}
 
 
 def _per_word(count: str) -> Column:
-    return F.try_divide(F.col(count), F.col("n_words"))
+    value = F.try_divide(F.col(count), F.col("n_words"))
+    return F.ln(value) if count == "word_chars" else value
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -48,5 +48,13 @@ def test_plain_text_passes_among_marked_ones(spark):
     assert kept == {*range(40), *range(50, 90), 100, 101}
 
 
+def test_word_length_far_from_the_group_fails(spark):
+    plain = " ".join(f"word{i}" for i in range(30))
+    odd = {100: " ".join("abcdefghijklmnopqrstuvwxyz"), 101: " ".join(f"word{i}" * 3 for i in range(30)), 102: " ".join(f"it{i}" for i in range(30))}
+    rows = [(i, plain, "en", "prose") for i in range(40)] + [(i, text, "en", "prose") for i, text in odd.items()]
+    kept = {r.doc_id for r in judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).where("kept").collect()}
+    assert kept == {*range(40), 102}
+
+
 def test_empty_table(documents):
     assert judge(documents([(1, "a")]).limit(0)).collect() == []

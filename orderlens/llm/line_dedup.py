@@ -47,20 +47,37 @@ def _bits(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.stack([(hashes + np.uint64(i) * step) % np.uint64(size) for i in range(PROBES)]).astype(np.int64)
 
 
+class Bits:
+    """Truth values, eight to a byte, so that several tasks' filters fit beside
+    each other in an executor."""
+
+    def __init__(self, packed: np.ndarray):
+        self.packed = packed
+
+    def __len__(self) -> int:
+        return 8 * len(self.packed)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return (self.packed[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+    def add(self, at: np.ndarray) -> None:
+        np.bitwise_or.at(self.packed, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
+
+
 class SeenFilter:
     """Which hashes were added once, and which at least twice."""
 
     def __init__(self, size: int):
-        self.once, self.twice = np.zeros(size, bool), np.zeros(size, bool)
+        self.once, self.twice = (Bits(np.zeros(size // 8, np.uint8)) for _ in range(2))
 
     def add(self, hashes: np.ndarray) -> None:
         hashes, counts = np.unique(hashes, return_counts=True)
         at = _bits(hashes, len(self.once))
-        self.twice[at[:, (counts > 1) | self.once[at].all(0)]] = True
-        self.once[at] = True
+        self.twice.add(at[:, (counts > 1) | self.once[at].all(0)])
+        self.once.add(at)
 
     def packed(self) -> tuple[bytes, bytes]:
-        return tuple(zlib.compress(np.packbits(x).tobytes(), 1) for x in (self.once, self.twice))
+        return tuple(zlib.compress(x.packed.tobytes(), 1) for x in (self.once, self.twice))
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -109,7 +126,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_fi
     twice = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, min_chars, filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.unpackbits(_unpacked(twice.value)).view(bool)
+        seen = Bits(_unpacked(twice.value))
         for batch in slices(batches):
             keys = [list(line_keys(text, min_chars)) for text in utf8(batch["text"])]
             row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])

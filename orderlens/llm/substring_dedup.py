@@ -4,10 +4,9 @@ A passage is a window of consecutive words. Every window holds one word run
 with the smallest hash, its anchor, so equal windows have equal anchors. Only
 windows whose anchor stands in two documents become suffixes. Each suffix
 carries its first ``window`` words as hashed blocks. Whole copies of a text are
-settled by its hash and have no suffixes. Suffixes are split by
-prefixes that are as long as it takes to make groups that fit in memory; a
-group's suffix tree is the sorted suffixes with the depth that neighbours
-share, and its nodes at the depth of a window are the repeats.
+settled by its hash and have no suffixes. Suffixes are split by ranges of their
+blocks into groups that fit in memory and sorted there; neighbours whose blocks
+are all equal are the repeats. No suffix tree with inner nodes is built.
 """
 
 from __future__ import annotations

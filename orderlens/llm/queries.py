@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, line_dedup, mixing, neighbours, quality_classifier, quality_rules, sharding, simhash, substring_dedup, toxicity
+from orderlens.llm import alignment, bpe, decontamination, line_dedup, mixing, neighbours, quality_classifier, quality_rules, sharding, simhash, substring_dedup, toxicity
 from orderlens.sources.tables import read_table
 
 
@@ -76,3 +76,20 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's shard, none with more than 16 MiB of text."""
     return sharding.assign_shards(read_table(spark, tables, "documents"), max_bytes=16 * 2**20)
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each document, and how usual
+    the pairs of tokens are that meet there."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokens(read_table(spark, tables, "documents"), *files)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which items."""
+    found = decontamination.find_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), window=10)
+    hit, items = decontamination.leaked_words(), F.col("leaked_items")
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )

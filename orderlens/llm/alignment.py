@@ -31,8 +31,8 @@ from orderlens.llm.bpe import byte_symbols
 from orderlens.llm.text import Memo, utf8
 from orderlens.sources.tables import materialize
 
-#: Bytes of text in a chunk.
-CHUNK = 3 * 2**20
+#: Bytes of text in a chunk, and words of which a task remembers the ids.
+CHUNK, WORDS = 2 * 2**20, 150_000
 #: Bits of a pair's number that hold the second side's id.
 SIDE = 20
 SPACE = "▁"
@@ -50,7 +50,7 @@ class Side:
         self.spelled = pa.array(spelled, pa.binary())
         self.sizes = pc.cast(pc.binary_length(self.spelled), pa.int64())
         self.names = pa.array([str(i).encode() for i in range(len(spelled))], pa.binary())
-        self.words = Memo(lambda word: np.array(self.encode(word), np.int32).tobytes())
+        self.words = Memo(lambda word: np.array(self.encode(word), np.int32).tobytes(), WORDS)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text with a space before it."""

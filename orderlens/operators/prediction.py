@@ -34,10 +34,13 @@ def score_failures(past: DataFrame, new: DataFrame) -> DataFrame:
     return model.transform(new).select("order_id", vector_to_array("probability")[1].alias("p_failure"))
 
 
-def forecast_units(orders: DataFrame) -> DataFrame:
+def forecast_units(orders: DataFrame, first_year: int = 2021, last_year: int = 2024) -> DataFrame:
     """Units expected per category and month in the year after the last one: the
     straight trend of the category's yearly units, divided by each month's share
-    of all its units. Months never sold in are 0. The last year should be whole."""
+    of all its units. Months never sold in are 0. The last year should be whole.
+    Orders dated before ``first_year`` or after ``last_year`` are faults and don't
+    count."""
+    orders = orders.where(F.year("datetime").between(first_year, last_year))
     yearly = orders.groupBy("product_category", F.year("datetime").alias("year")).agg(F.sum("qty").alias("units"))
     following = (orders.agg(F.max(F.year("datetime"))).first()[0] or 0) + 1
     slope = F.regr_slope(F.col("units").cast("double"), F.col("year").cast("double"))

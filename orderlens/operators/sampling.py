@@ -29,14 +29,6 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int = 42, tag: s
     return df.where(F.pmod(uniform_hash(seed, tag, key), F.lit(buckets)) < cut)
 
 
-def exact_sample(df: DataFrame, key: str, n: int, seed: int = 42, tag: str = "pick") -> DataFrame:
-    """Exactly ``n`` distinct rows (all rows if fewer), chosen uniformly by
-    hash order of a unique ``key``. Sorting by hash and taking n is planned
-    as a per-task top-n followed by one merge of n rows per task."""
-    h = uniform_hash(seed, tag, key)
-    return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
-
-
 def approx_distinct_by(df: DataFrame, by: Sequence[str], column: str, alias: str) -> DataFrame:
     """Estimated distinct non-NULL ``column`` values per ``by``."""
     return df.groupBy(*by).agg(F.approx_count_distinct(column, DISTINCT_RSD).cast("double").alias(alias))

@@ -60,19 +60,27 @@ def same(a: str, b: str, column: str) -> Column:
     return F.col(f"{a}.{column}").eqNullSafe(F.col(f"{b}.{column}"))
 
 
+def draw_chances(weights: DataFrame) -> DataFrame:
+    """(draw, given, value, p) for every weight row except affinities, and every
+    (category, country) pair. Countries are drawn given the category, so a
+    country's own chance is that within each category times the category's."""
+    listed = weights.where(~F.col("draw").isin("country", "country_affinity")).select("draw", "given", "value", "weight")
+    listed = listed.unionByName(country_given_category(weights)).distinct()
+    chances = listed.withColumn("p", F.col("weight") / F.sum("weight").over(Window.partitionBy("draw", "given"))).drop("weight")
+    category = chances.where("draw = 'category'").select(F.col("value").alias("given"), F.col("p").alias("p_category"))
+    within = chances.where("draw = 'country_given_category'").join(category, "given")
+    shares = within.groupBy("value").agg(F.sum(F.col("p") * F.col("p_category")).alias("p"))
+    countries = weights.where("draw = 'country'").select("draw", "given", "value").distinct().join(shares, "value", "left")
+    return chances.unionByName(countries.select("draw", "given", "value", F.coalesce("p", F.lit(0.0)).alias("p")))
+
+
 def weight_fit(orders: DataFrame, weights: DataFrame, wall_clock: Column, failed: Column, known_only: bool = False) -> DataFrame:
     """Observed vs expected count and z-score for every weight row (except
     affinities) and every (category, country) pair. With ``known_only``, values
     without a weight, such as injected faults, don't count as draws."""
     obs = observations(orders, failed, wall_clock)
-    expected = (
-        weights.where(F.col("draw") != "country_affinity")
-        .select("draw", "given", "value", "weight")
-        .unionByName(country_given_category(weights))
-        .distinct()
-    )
+    expected = draw_chances(weights)
     counts = observed_counts(obs, expected if known_only else None)
-    expected = expected.withColumn("p", F.col("weight") / F.sum("weight").over(Window.partitionBy("draw", "given")))
     totals = counts.select("draw", "given", "n").distinct()
     e, c, t = expected.alias("e"), counts.alias("c"), totals.alias("t")
     joined = e.join(c, same("e", "c", "draw") & same("e", "c", "given") & same("e", "c", "value"), "left").join(

@@ -84,9 +84,7 @@ def trend_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     ``recovered`` when the observed count is within five standard errors, or
     equals a certain one. Injected values don't count as draws, and values of
     which nothing was seen are not recovered.
-    Countries are drawn given the category, so their marginal is tested
-    through the (category, country) rows rather than the base weights. The sales
-    questions are answered on the same cleaned result, as for a real feed."""
+    The sales questions are answered on the same cleaned result, as for a real feed."""
     orders = generated(spark, tables)
     rows, _ = corrupted(spark, orders)
     path = fresh_dir(spark, "trend_round_trip") + "/orders_csv"
@@ -94,5 +92,4 @@ def trend_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     clean = materialize(cleaning.clean_orders(read_csv(spark, path, RAW_SCHEMA), TEXT_IDS), "trend-orders")
     analytics.sales_answers(clean).write.mode("overwrite").parquet(f"{output_dir(spark, 'trend_round_trip')}/answers")
     fit = weights.weight_fit(clean, read_table(spark, tables, "draw_weights"), F.col("datetime"), ~payment_succeeded("payment_txn_success"), known_only=True)
-    fit = fit.where(F.col("draw") != "country")
     return fit.withColumn("recovered", F.coalesce(F.abs("z") < 5, (F.col("observed") > 0) & (F.col("observed") == F.col("expected"))))

@@ -10,16 +10,13 @@ alphanumerics.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
-    TimestampType,
 )
 
 # The sixteen business columns, in schema order.
@@ -90,44 +87,6 @@ def _typed(customer_id, payment_txn_id) -> StructType:
 NUMERIC_IDS = _typed(IntegerType(), IntegerType())
 TEXT_IDS = _typed(StringType(), StringType())
 
-# What the order generator emits: text ids, a double line total, an instant
-# and a boolean payment outcome.
-GENERATED_SCHEMA = StructType(
-    [
-        StructField(f.name, t, True)
-        for f, t in zip(
-            TEXT_IDS.fields,
-            [
-                LongType(),
-                StringType(),
-                StringType(),
-                LongType(),
-                StringType(),
-                StringType(),
-                StringType(),
-                IntegerType(),
-                DoubleType(),
-                TimestampType(),
-                StringType(),
-                StringType(),
-                StringType(),
-                StringType(),
-                BooleanType(),
-                StringType(),
-            ],
-        )
-    ]
-)
-
-CATALOG_SCHEMA = StructType(
-    [
-        StructField("product_id", LongType(), False),
-        StructField("product_name", StringType(), False),
-        StructField("category", StringType(), True),
-        StructField("unit_price", DecimalType(12, 2), True),
-    ]
-)
-
 # Low-cardinality columns whose domain is worth reviewing by eye.
 DOMAIN_COLUMNS = (
     "country",
@@ -137,8 +96,3 @@ DOMAIN_COLUMNS = (
     "failure_reason",
     "payment_txn_success",
 )
-
-
-def position_of(column: str) -> int:
-    """1-based place of a business column in the schema."""
-    return BUSINESS_COLUMNS.index(column) + 1

@@ -11,9 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def tables_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from helpers import tables_dir
 
 
 @pytest.fixture(scope="session")

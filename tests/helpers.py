@@ -12,6 +12,11 @@ import duckdb
 TABLES = ("order_feed", "web_orders", "catalog", "draw_weights", "feed_files")
 
 
+def tables_dir(scale: str = "sf0.001") -> str:
+    """The test tables of one size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from jobs import job
 from orderlens.operators import prediction
 from orderlens.plans.orders import cleaned_feed
@@ -25,6 +25,7 @@ def test_failure_scores_on_the_latest_year(spark):
 def test_forecast_continues_a_trend(spark):
     # Made-up units: 30, 60 and 90 a year, a third of them in May, the rest in June.
     rows = [("a", f"{2020 + y}-0{m}-01 00:00:00", 10 * y * k) for y in (1, 2, 3) for m, k in ((5, 1), (6, 2))] + [("b", "2023-01-31 00:00:00", 4)]
+    rows += [(c, f"{y}-05-01 00:00:00", 1000) for c in "ab" for y in (1960, 1990, 2031)]  # faulty years
     orders = spark.createDataFrame(rows, "product_category string, at string, qty int").withColumn("datetime", F.col("at").cast("timestamp_ntz"))
     got = {(r.product_category, r.month): round(r.forecast_units, 6) for r in prediction.forecast_units(orders).where("year = 2024").collect()}
     assert len(got) == 24

@@ -22,7 +22,7 @@ def _tables(spark, tiny):
 def test_generated_orders_follow_the_weights_and_faults_are_exact(spark, tiny):
     draws, orders = _tables(spark, tiny)
     fit = weights.weight_fit(orders, draws, instant_to_utc_wall_clock("datetime"), ~F.col("payment_txn_success"))
-    far = fit.where("draw != 'country' AND expected >= 100 AND abs(z) > 5").collect()
+    far = fit.where("expected >= 100 AND abs(z) > 5").collect()
     assert far == []
     for draw, given, value in (("city", "country", "city"), ("failure_reason", "payment_type", "failure_reason")):
         allowed = {(r.given, r.value) for r in draws.where(F.col("draw") == draw).collect()}

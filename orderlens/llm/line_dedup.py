@@ -1,11 +1,12 @@
 """Removal of lines that many documents share.
 
-Two Bloom filters of fixed size hold the line keys seen in one document and in
-two or more. Each task fills its own pair; pairs merge in a tree, where a key
-that two pairs hold once counts as seen twice. A filter never misses a repeat,
-so only lines it suspects are shuffled, as digests, and counted exactly. When
-the corpus outgrows the filters, more lines are suspected; the result stays the
-same.
+Two Bloom filters hold the line keys seen in one document and in two or more.
+They have room for all lines of the corpus and are divided by hash range into
+pieces of limited size. Each task fills its own pair of each piece; pairs merge in
+a tree, where a key that two pairs hold once counts as seen twice. A filter never
+misses a repeat, so only lines it suspects are shuffled, as digests, and counted
+exactly. A corpus of more than ``MAX_BITS / LINE_BITS`` lines has more suspects,
+as the finished filter must fit in every task; the result stays the same.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from orderlens.sources.tables import materialize
 #: Pairs of filters that one task merges.
 FAN_IN = 16
 PROBES = 4
-FILTERS = "part int, once binary, twice binary"
+#: Bits for each line, in one piece of a filter, and in all pieces together.
+LINE_BITS, PIECE_BITS, MAX_BITS = 12, 2**25, 2**30
+FILTERS = "piece int, part int, once binary, twice binary"
 
 
 def line_key(line: bytes) -> bytes:
@@ -90,30 +93,64 @@ def _merged(pairs: pd.DataFrame) -> pd.DataFrame:
         a = _unpacked(a)
         twice = twice | _unpacked(b) | (once & a)
         once = once | a
-    return pd.DataFrame({"part": pairs.part[:1] // FAN_IN, "once": [zlib.compress(once.tobytes(), 1)], "twice": [zlib.compress(twice.tobytes(), 1)]})
+    return pd.DataFrame({"piece": pairs.piece[:1], "part": pairs.part[:1] // FAN_IN, "once": [zlib.compress(once.tobytes(), 1)], "twice": [zlib.compress(twice.tobytes(), 1)]})
 
 
-def repeat_filter(docs: DataFrame, min_chars: int, size: int) -> bytes:
-    """The packed filter of line keys that two or more documents may share."""
+class RepeatFilter:
+    """The finished filters of all pieces: which hashes may be repeated."""
+
+    def __init__(self, packed: list[bytes], size: int):
+        self.pieces = [Bits(_unpacked(p)) if p else Bits(np.zeros(size // 8, np.uint8)) for p in packed]
+
+    def suspects(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash was seen twice."""
+        found = np.zeros(len(hashes), bool)
+        piece, rest = divided(hashes, len(self.pieces))
+        for i, seen in enumerate(self.pieces):
+            mine = np.flatnonzero(piece == i)
+            found[mine] = seen[_bits(rest[mine], len(seen))].all(0)
+        return found
+
+
+def divided(hashes: np.ndarray, pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    """The piece of each hash, and its hash within that."""
+    return hashes % np.uint64(pieces), hashes // np.uint64(pieces)
+
+
+def filter_size(docs: DataFrame) -> tuple[int, int]:
+    """How many pieces, and bits in each, hold all lines of the texts."""
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 1
+    bits = min(MAX_BITS, max(2**16, 1 << (lines * LINE_BITS - 1).bit_length()))
+    return -(-bits // PIECE_BITS), min(bits, PIECE_BITS)
+
+
+def repeat_filter(docs: DataFrame, min_chars: int, pieces: int, size: int) -> list[bytes]:
+    """The packed filters of line keys that two or more documents may share, one
+    for each piece."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = SeenFilter(size)
+        held = [np.zeros(0, np.uint64)]
         for batch in slices(batches):
             keys = [k for text in utf8(batch["text"]) for k in line_keys(text, min_chars)]
-            seen.add(np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys)))
-        once, twice = seen.packed()
-        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "once": [once], "twice": [twice]})
+            held.append(np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys)))
+        piece, rest = divided(np.concatenate(held), pieces)
+        for i in range(pieces):
+            seen = SeenFilter(size)
+            seen.add(rest[piece == i])
+            once, twice = seen.packed()
+            yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "once": [once], "twice": [twice]})
 
     texts = docs.select("text")
     pairs, parts = texts.mapInArrow(fill, FILTERS), texts.rdd.getNumPartitions()
     while parts > 1:
-        pairs = pairs.groupBy(F.expr(f"part div {FAN_IN}")).applyInPandas(_merged, FILTERS)
+        pairs = pairs.groupBy("piece", F.expr(f"part div {FAN_IN}")).applyInPandas(_merged, FILTERS)
         parts = -(-parts // FAN_IN)
-    found = pairs.select("twice").head()
-    return found.twice if found else zlib.compress(bytes(size // 8), 1)
+    found = {r.piece: bytes(r.twice) for r in pairs.select("piece", "twice").toLocalIterator()}
+    return [found.get(i, b"") for i in range(pieces)]
 
 
-def dedup_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, filter_bits: int = 2**25) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """``docs`` without the lines whose key stands in ``min_docs`` documents or
     more; with ``keep_first``, the document with the smallest ``doc_id`` keeps
     them. All columns stay; ``text`` holds the lines left, and ``n_lines`` and
@@ -123,16 +160,17 @@ def dedup_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_fi
     row counts as a document, repeated rows too. Rows that share a ``doc_id``,
     or have none, lose a repeated line if any of them does.
     """
-    twice = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, min_chars, filter_bits))
+    pieces, size = filter_size(docs)
+    twice = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, min_chars, pieces, size))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Bits(_unpacked(twice.value))
+        seen = RepeatFilter(twice.value, size)
         for batch in slices(batches):
             keys = [list(line_keys(text, min_chars)) for text in utf8(batch["text"])]
             row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             flat = [k for of_text in keys for k in of_text]
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, flat), np.uint64, len(flat))
-            hit = np.flatnonzero(seen[_bits(hashes, len(seen))].all(0))
+            hit = np.flatnonzero(seen.suspects(hashes))
             digests = pa.array([xxhash.xxh3_128_digest(flat[i]) for i in hit], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row[hit])), digests], ["doc_id", "digest"])
 

@@ -21,6 +21,8 @@ WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 #: How many times the spread of the middle half a document may lie outside it.
 REACH = 3.0
+#: Documents with words that a group needs for limits of its own.
+MIN_GROUP = 20
 #: The counts that are judged per word, each with the least spread that counts
 #: as one: groups that are all alike still allow for small differences. Word
 #: length is judged by its logarithm, so that half and double are as far off.
@@ -89,17 +91,24 @@ def measure(docs: DataFrame) -> DataFrame:
 def fences(measured: DataFrame) -> DataFrame:
     """The highest value of each measure that passes, and the lowest of those in
     ``TWO_SIDED``, per ``lang`` and ``source``, from quantile sketches of
-    documents with words."""
-    groups = measured.where("n_words > 0").groupBy("lang", "source")
-    sketches = groups.agg(*(F.kll_sketch_agg_double(_per_word(name)).alias(name) for name in MEASURES))
+    documents with words. Groups of fewer than ``MIN_GROUP`` documents take the
+    merged sketches of their language or, if that has too few, of all."""
+    groups = measured.where("n_words > 0").groupBy(F.col("lang").alias("f_lang"), F.col("source").alias("f_source"))
+    sketches = materialize(groups.agg(F.count("*").alias("docs"), *(F.kll_sketch_agg_double(_per_word(name)).alias(name) for name in MEASURES)), "quality-sketches")
+    merged = [F.sum("docs").alias("docs"), *(F.kll_merge_agg_double(name).alias(name) for name in MEASURES)]
+    everywhere = sketches.agg(F.struct(*merged)).scalar()
+    by_lang = sketches.groupBy("f_lang").agg(F.struct(*merged).alias("of_lang")).withColumnRenamed("f_lang", "same_lang")
+    levels = sketches.join(by_lang, F.col("f_lang").eqNullSafe(F.col("same_lang"))).withColumn("of_all", everywhere)
+    own = F.struct("docs", *MEASURES)
+    used = F.when(F.col("docs") >= MIN_GROUP, own).when(F.col("of_lang.docs") >= MIN_GROUP, F.col("of_lang")).otherwise(F.col("of_all"))
     limits = []
     for name, least in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(f"used.{name}", F.lit(rank)) for rank in (0.25, 0.75))
         room = F.greatest(high - low, F.lit(least)) * REACH
         limits.append((high + room).alias(f"{name}_high"))
         if name in TWO_SIDED:
             limits.append((low - room).alias(f"{name}_low"))
-    return sketches.select(F.col("lang").alias("f_lang"), F.col("source").alias("f_source"), *limits)
+    return levels.withColumn("used", used).select("f_lang", "f_source", *limits)
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import alignment, bpe, decontamination, line_dedup, mixing, neighbours, quality_classifier, quality_rules, sharding, simhash, substring_dedup, toxicity
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import fresh_dir, read_table
 
 
 def tokenizer_path() -> str:
@@ -74,8 +74,10 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's shard, none with more than 16 MiB of text."""
-    return sharding.assign_shards(read_table(spark, tables, "documents"), max_bytes=16 * 2**20)
+    """Each document's shard, none with more than 16 MiB of text; the shards are
+    written as folders of documents."""
+    path = f"{fresh_dir(spark, 'document-shards')}/shards"
+    return sharding.write_shards(read_table(spark, tables, "documents"), path, max_bytes=16 * 2**20).select("doc_id", "n_bytes", "shard")
 
 
 def token_alignment(spark: SparkSession, tables: str) -> DataFrame:

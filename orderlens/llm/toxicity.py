@@ -1,11 +1,11 @@
 """Toxicity scores from boosted trees over a few dense features.
 
-A lexicon of insults is learnt from half of the labelled sample: words and word
-beginnings that stand in many toxic and hardly any other documents, besides a
-short fixed list. The features say how dense and strong lexicon words are, how
+The labelled sample has three parts. From the first, a lexicon of insults is
+learnt: words and word beginnings that stand in many toxic and hardly any other
+documents, besides a short fixed list. The features say how dense and strong lexicon words are, how
 near they stand to a second person, and how much the text shouts, punctuates
-and disguises words. The other half trains the trees, and the first calibrates
-their scores by isotonic regression.
+and disguises words. The second part trains the trees, and the third, which
+neither has seen, calibrates their scores by isotonic regression.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ DISGUISE = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 #: Lengths of the word beginnings that the lexicon holds.
 STEMS = (4, 5)
 #: A lexicon entry stands in this share of toxic documents, in this many at
-#: least, and its log-odds of a toxic document are this high.
+#: least, and its log-odds of a toxic document are this high. So the lexicon is at
+#: most as long as a document's words divided by that share.
 MIN_SHARE, MIN_DOCS, MIN_WEIGHT, GIVEN_WEIGHT = 0.03, 4, 3.0, 6.0
-MAX_ENTRIES = 5000
 
 _plain = bytes.maketrans("".join(DISGUISE).encode(), "".join(DISGUISE.values()).encode())
 _marks = string.punctuation.encode()
@@ -60,7 +60,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     )
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     strong = seen.where((F.col("toxic") >= max(MIN_DOCS, MIN_SHARE * toxic)) & (weight >= MIN_WEIGHT) & (F.length("entry") > 2))
-    found = strong.select("entry", weight.alias("weight")).orderBy(F.desc("toxic"), "entry").limit(MAX_ENTRIES).collect()
+    found = strong.select("entry", weight.alias("weight")).collect()
     return {w: GIVEN_WEIGHT for w in INSULTS} | {r.entry: r.weight for r in found}
 
 
@@ -122,18 +122,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, m
     alike.
     """
     docs = docs.select("doc_id", "text")
-    rows = materialize(training_rows(docs, labels, "toxic", max_train_docs).withColumn("first", uniform_hash(0, "half", "doc_id") % 2 == 0), "toxicity-sample")
+    rows = materialize(training_rows(docs, labels, "toxic", max_train_docs).withColumn("part", uniform_hash(0, "part", "doc_id") % 3), "toxicity-sample")
     result = ["doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
-    kinds = rows.groupBy("first", "label").count().count()
-    if kinds < 4:
+    kinds = rows.groupBy("part", "label").count().count()
+    if kinds < 6:
         only = rows.agg(F.avg("label")).first()[0] or 0.0
         return docs.withColumn("score", F.lit(float(only))).select(*result)
-    lexicon = learn_lexicon(rows.where("first"))
+    lexicon = learn_lexicon(rows.where("part = 0"))
     known = materialize(with_features(rows, lexicon), "toxicity-features").coalesce(4)
-    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(known.where("NOT first"))
+    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(known.where("part = 1"))
 
     def chance(df: DataFrame) -> DataFrame:
         return trees.transform(df).withColumn("chance", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
 
-    calibrated = IsotonicRegression(featuresCol="chance", labelCol="label").fit(chance(known.where("first")))
+    calibrated = IsotonicRegression(featuresCol="chance", labelCol="label").fit(chance(known.where("part = 2")))
     return calibrated.transform(chance(with_features(docs, lexicon))).withColumnRenamed("prediction", "score").select(*result)

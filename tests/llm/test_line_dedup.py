@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from orderlens.llm.line_dedup import SeenFilter, dedup_lines
+from orderlens.llm import line_dedup
+from orderlens.llm.line_dedup import RepeatFilter, SeenFilter, dedup_lines, filter_size, repeat_filter
 
 
 def key(line: str) -> str:
@@ -24,12 +26,14 @@ def expected(rows, min_docs):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("filter_bits", [2**20, 64])
-def test_equals_plain_count(documents, odd_rows, filter_bits):
-    """A filter that is full suspects every line and changes nothing."""
+@pytest.mark.parametrize("piece_bits, max_bits", [(2**25, 2**30), (2**12, 2**30), (64, 64)])
+def test_equals_plain_count(documents, odd_rows, monkeypatch, piece_bits, max_bits):
+    """Many pieces change nothing, nor does a full filter, which suspects every line."""
+    monkeypatch.setattr(line_dedup, "PIECE_BITS", piece_bits)
+    monkeypatch.setattr(line_dedup, "MAX_BITS", max_bits)
     rows = [r for r in odd_rows if r[0] is not None]
     docs = documents(rows, 20)
-    kept = dedup_lines(docs, min_docs=10, filter_bits=filter_bits)
+    kept = dedup_lines(docs, min_docs=10)
     assert kept.columns == [*docs.columns, "n_lines", "n_dropped"]
     found = sorted((tuple(r) for r in kept.select("doc_id", "n_lines", "n_dropped", "text").collect()), key=str)
     assert found == expected(rows, 10)
@@ -54,3 +58,19 @@ def test_filter_tells_repeats():
     from orderlens.llm.line_dedup import _bits
 
     assert [bool(seen.twice[_bits(np.array([h], np.uint64), 2**16)].all()) for h in (1, 2, 3)] == [True, True, False]
+
+
+def test_few_of_many_different_lines_are_suspected(documents, monkeypatch):
+    """The filter grows with the lines, here in pieces: all repeated lines are
+    suspected, and hardly any of the others."""
+    monkeypatch.setattr(line_dedup, "PIECE_BITS", 2**18)
+    docs = documents([(i, "\n".join([f"line {j} of {i}" for j in range(400)] + [f"shared {i % 50}"])) for i in range(500)], 20)
+    pieces, size = filter_size(docs)
+    assert pieces > 1 and pieces * size >= 12 * 500 * 401
+    seen = RepeatFilter(repeat_filter(docs, 1, pieces, size), size)
+
+    def suspected(lines):
+        return seen.suspects(np.array([xxhash.xxh3_64_intdigest(x.encode()) for x in lines], np.uint64))
+
+    assert suspected([f"shared {i}" for i in range(50)]).all()
+    assert suspected([f"line {j} of {i}" for i in range(500) for j in range(400)]).mean() < 0.02

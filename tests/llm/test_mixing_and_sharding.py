@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.llm import mixing
-from orderlens.llm.sharding import assign_shards
+from orderlens.llm.sharding import assign_shards, write_shards
+from orderlens.sources.tables import fresh_dir
 
 
 def corpus(spark):
@@ -30,6 +32,36 @@ def test_weights_meet_all_targets(spark):
         assert got == pytest.approx({v: w / sum(values.values()) for v, w in values.items()}, abs=1e-3)
 
 
+def linked_corpus(spark, rows):
+    """One source whose languages and topics go together."""
+    text = {"legal": "some licence text here", "general": "just words of any"}
+    listed = [(lang, topic) for lang, topic, n in rows for _ in range(n)]
+    return spark.createDataFrame([(i, text[topic], lang, "only") for i, (lang, topic) in enumerate(listed)], "doc_id bigint, text string, lang string, source string")
+
+
+def fitted(spark, docs, wanted):
+    cells = mixing.with_cells(docs).groupBy(*mixing.MARGINS).agg({"n_words": "sum"}).withColumnRenamed("sum(n_words)", "words")
+    return mixing.fit(cells, {m: spark.createDataFrame(list(t.items()), f"{m} string, target double") for m, t in wanted.items()}).collect()
+
+
+def test_linked_languages_and_topics_meet_all_targets(spark):
+    docs = linked_corpus(spark, [("en", "general", 900), ("en", "legal", 3), ("de", "general", 4), ("de", "legal", 600)])
+    wanted = {"source": {"only": 1.0}, "lang": {"en": 0.9, "de": 0.1}, "topic": {"general": 0.3, "legal": 0.7}}
+    rows = fitted(spark, docs, wanted)
+    total = sum(r.weight for r in rows)
+    for margin, values in wanted.items():
+        for value, share in values.items():
+            assert sum(r.weight for r in rows if r[margin] == value) / total == pytest.approx(share, abs=1e-3)
+    assert max(r.missed_by for r in rows) <= mixing.TOLERANCE
+
+
+def test_impossible_targets_are_reported(spark):
+    """All German texts are legal ones, so half of the words can't be German while a tenth is legal."""
+    docs = linked_corpus(spark, [("en", "general", 90), ("de", "legal", 60)])
+    rows = fitted(spark, docs, {"source": {"only": 1.0}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"general": 0.9, "legal": 0.1}})
+    assert min(r.missed_by for r in rows) == pytest.approx(0.4, abs=0.01)
+
+
 def test_draw_follows_probabilities(spark):
     rows = mixing.mix(corpus(spark), keep=0.6).collect()
     assert all(0 <= r.probability <= 1 for r in rows)
@@ -77,5 +109,20 @@ def test_shards_fit_and_only_oversized_buckets_split(documents, odd_rows, max_by
     assert (len(shards) == 1) == (max_bytes == 10**9)
 
 
-def test_no_rows_no_shards(documents):
+def test_written_shards_hold_all_texts(documents, odd_rows, spark):
+    docs, path = documents(odd_rows), f"{fresh_dir(spark, 'shards-test')}/shards"
+    written = write_shards(docs, path, 5000)
+    assert written.columns == [*docs.columns, "n_bytes", "shard"]
+    back = spark.read.parquet(path)
+    assert sorted(map(str, back.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    sizes = defaultdict(list)
+    for r in back.withColumn("folder", F.regexp_extract(F.input_file_name(), "shard=([01]+)/", 1)).select("text", "folder").collect():
+        sizes[r.folder].append(len((r.text or "").encode()))
+    assert len(sizes) > 1 and all(sum(s) <= 5000 or len(s) == 1 for s in sizes.values())
+    whole = write_shards(docs, f"{fresh_dir(spark, 'shards-test')}/shards", 10**9)
+    assert {r.shard for r in whole.collect()} == {"all"}
+
+
+def test_no_rows_no_shards(documents, spark):
+    assert write_shards(documents([(1, "a")]).limit(0), f"{fresh_dir(spark, 'shards-test')}/shards").collect() == []
     assert assign_shards(documents([(1, "a")]).limit(0)).collect() == []

@@ -58,3 +58,13 @@ def test_word_length_far_from_the_group_fails(spark):
 
 def test_empty_table(documents):
     assert judge(documents([(1, "a")]).limit(0)).collect() == []
+
+
+def test_small_groups_take_the_limits_of_more_documents(spark):
+    """A junk text alone in its source, or in its language, sets no limits itself."""
+    plain = " ".join(f"word{i}" for i in range(30))
+    marked = " ".join(f"word{i} #" for i in range(30))
+    rows = [(i, plain, "en", "prose") for i in range(40)] + [(50 + i, marked, "de", "code") for i in range(25)]
+    rows += [(100, marked, "en", "rare"), (101, plain, "en", "rare"), (102, marked, "de", "rare"), (103, plain, "fr", None), (104, plain, None, "rare")]
+    kept = {r.doc_id for r in judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).where("kept").collect()}
+    assert kept == {*range(40), *range(50, 75), 101, 102, 103, 104}

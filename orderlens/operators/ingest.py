@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA
+from orderlens.sources.tables import materialize
 
 LEDGER = "file_name string, delivered_at timestamp_ntz, load string"
 REJECTED = "file_name string, reason string, missing_columns array<string>"
@@ -54,20 +55,21 @@ def _missing() -> Column:
     return F.coalesce(F.array_except(wanted, "header"), wanted)
 
 
-def load_next(manifest: DataFrame, feed: DataFrame, root: str, max_files: int) -> int:
-    """Load the next files in the order of delivery, then of name, and return
-    how many there were. ``max_files`` names at most pass through the driver."""
-    spark = feed.sparkSession
+def load_next(manifest: DataFrame, feed: DataFrame, root: str, max_files: int | None = None) -> int:
+    """Load the waiting files, or the next ``max_files`` in the order of delivery,
+    then of name, in one pass over the feed; returns how many there were."""
     fit = manifest.where(F.size(_missing()) == 0).groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
-    waiting = fit.join(ledger(spark, root), "file_name", "left_anti")
-    files = waiting.orderBy("delivered_at", "file_name").limit(max_files).collect()
-    if files:
+    waiting = fit.join(ledger(feed.sparkSession, root), "file_name", "left_anti")
+    if max_files is not None:
+        waiting = waiting.orderBy("delivered_at", "file_name").limit(max_files)
+    files = materialize(waiting, "files-to-load")
+    count = files.count()
+    if count:
         load = f"run-{uuid.uuid4().hex}"
-        rows = feed.where(F.col("src_file").isin([f.file_name for f in files]))
+        rows = feed.join(files, F.col("src_file") == F.col("file_name"), "left_semi")
         rows.select(*FEED_SCHEMA.names).write.parquet(f"{root}/raw/load={load}")
-        entries = spark.createDataFrame([(f.file_name, f.delivered_at, load) for f in files], LEDGER)
-        entries.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
-    return len(files)
+        files.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(f"{root}/ledger")
+    return count
 
 
 def report_rejected(manifest: DataFrame, feed: DataFrame, root: str) -> None:
@@ -80,7 +82,7 @@ def report_rejected(manifest: DataFrame, feed: DataFrame, root: str) -> None:
     new.coalesce(1).write.mode("append").parquet(f"{root}/rejected")
 
 
-def ingest(manifest: DataFrame, feed: DataFrame, root: str, files_per_load: int = 1000) -> DataFrame:
+def ingest(manifest: DataFrame, feed: DataFrame, root: str, files_per_load: int | None = None) -> DataFrame:
     """Load every listed file with a complete header that isn't in yet, report
     the others, and return the raw table."""
     while load_next(manifest, feed, root, files_per_load):

@@ -8,10 +8,10 @@ cleaned rows always add up to the input.
 
 Exact copies must be told apart, so rows get an id in a staged copy of the
 feed written to shared storage; the id then stays fixed if a task is rerun.
-Winners come from an aggregation (``min`` of a sort key, combined on the map
-side). They are stored and joined back on the key as a plain table, so a key
-held by a large share of the rows is a skewed join that adaptive execution can
-split. Every row's fate is written once, and both results read it.
+Losers are found on ids and keys alone. Only the rows of repeated order ids are
+compared whole, by an aggregation (``min`` of a sort key, combined on the map
+side); of those left, each order id is unique, so the smallest wins a payment id.
+The losers are stored, and whole rows are joined once, with them.
 """
 
 from __future__ import annotations
@@ -37,10 +37,19 @@ def _sort_key(columns: list[str], key: str) -> Column:
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)], ROW_ID)
 
 
-def _winners(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``key`` and ``won_<key>``, the id of the row with its smallest sort key."""
-    best = rows.groupBy(F.col(f"t.{key}").alias(key)).agg(F.min(_sort_key(columns, key)).alias("_best"))
-    return materialize(best.select(F.col(key).alias(f"_{key}"), F.col(f"_best.{ROW_ID}").alias(f"won_{key}")), "winners")
+def _order_losers(complete: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The ids of rows whose ``key`` another row won."""
+    repeated = materialize(complete.groupBy(F.col(f"t.{key}").alias("_key")).count().where("count > 1").select("_key"), "repeated-orders")
+    contenders = complete.join(repeated, F.col(f"t.{key}") == F.col("_key"), "left_semi")
+    best = contenders.groupBy(F.col(f"t.{key}").alias("_key")).agg(F.min(_sort_key(columns, key)).alias("_best"))
+    winners = materialize(best.select(F.col(f"_best.{ROW_ID}").alias(ROW_ID)), "order-winners")
+    return contenders.select(ROW_ID).join(winners, ROW_ID, "left_anti")
+
+
+def _payment_losers(rows: DataFrame, order: str, payment: str) -> DataFrame:
+    """The ids of rows whose ``payment`` a smaller ``order`` holds too."""
+    first = rows.groupBy(payment).agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    return rows.join(materialize(first.drop("_rows"), "payment-winners"), payment).where(F.col(order) > F.col("_first")).select(ROW_ID)
 
 
 def split_feed(spark: SparkSession, feed: DataFrame, staging_path: str, schema: StructType = NUMERIC_IDS) -> tuple[DataFrame, DataFrame]:
@@ -60,14 +69,10 @@ def split_feed(spark: SparkSession, feed: DataFrame, staging_path: str, schema:
         complete = complete & F.col(f"t.{c}").isNotNull()
 
     order, payment = DEDUP_KEYS
-    by_order = _winners(typed.where(complete), order, schema.names)
-    first = typed.join(by_order, F.col(f"t.{order}") == F.col(f"_{order}"), "left")
-    won = F.col(f"won_{order}") == F.col(ROW_ID)
-    by_payment = _winners(first.where(complete & won), payment, schema.names)
-    reason = (
-        F.when(~complete, "incomplete").when(~won, "duplicate_order")
-        .when(F.col(f"won_{payment}") != F.col(ROW_ID), "duplicate_payment")
-    )
-    fates = first.join(by_payment, F.col(f"t.{payment}") == F.col(f"_{payment}"), "left").withColumn("reason", reason)
-    fates = materialize(fates.select(*FEED_COLUMNS, "t", "reason", "bad_columns"), "row-fates")
-    return fates.where("reason IS NULL").select("t.*"), fates.where("reason IS NOT NULL").drop("t")
+    losers = materialize(_order_losers(typed.where(complete), order, schema.names), "order-losers")
+    left = typed.where(complete).select(ROW_ID, f"t.{order}", f"t.{payment}").join(losers, ROW_ID, "left_anti")
+    reasons = losers.withColumn("lost", F.lit("duplicate_order")).unionByName(_payment_losers(left, order, payment).withColumn("lost", F.lit("duplicate_payment")))
+    reasons = materialize(reasons, "lost-rows")
+    kept = typed.where(complete).join(reasons, ROW_ID, "left_anti").select("t.*")
+    held = typed.join(reasons, ROW_ID, "left").withColumn("reason", F.when(~complete, "incomplete").otherwise(F.col("lost"))).where("reason IS NOT NULL")
+    return kept, held.select(*FEED_COLUMNS, "reason", "bad_columns")

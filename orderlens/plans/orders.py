@@ -73,7 +73,8 @@ def duplicate_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_analysis(spark: SparkSession, tables: str) -> DataFrame:
     """Whether rows sharing an order or payment id are copies or differ."""
-    return profiling.duplicate_analysis(cleaning.complete_rows(read_table(spark, tables, "order_feed")), DEDUP_KEYS)
+    complete = materialize(cleaning.complete_rows(read_table(spark, tables, "order_feed")), "complete-orders")
+    return profiling.duplicate_analysis(complete, DEDUP_KEYS)
 
 
 def profile_orders(spark: SparkSession, tables: str) -> DataFrame:

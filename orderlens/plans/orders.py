@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.predicates import any_dirty
-from orderlens.operators import cleaning, inference, profiling, quarantine, repair, star
+from orderlens.operators import cleaning, inference, profiling, quarantine, repair, spellings, star
 from orderlens.schema import BUSINESS_COLUMNS, DEDUP_KEYS, NUMERIC_IDS
 from orderlens.sources.csv import read_csv, write_csv
 from orderlens.sources.tables import materialize, output_dir, read_table
@@ -142,3 +142,8 @@ def publish_report_tables(spark: SparkSession, tables: str) -> DataFrame:
     orders = materialize(cleaned_feed(spark, tables), "report-orders")
     star.write_star(orders, out)
     return star.read_star(orders, out)
+
+
+def unify_order_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """The cleaned orders with one spelling of each name, place and category."""
+    return spellings.unify_spellings(materialize(cleaned_feed(spark, tables), "spelt-orders"))

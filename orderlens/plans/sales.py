@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import analytics, prediction, trends
+from orderlens.operators import analytics, prediction, restatements, trends
 from orderlens.plans.orders import cleaned_feed
-from orderlens.sources.tables import materialize, output_dir
+from orderlens.sources.tables import materialize, output_dir, read_table
 
 
 def top_category(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,3 +133,13 @@ def payment_failure_model(spark: SparkSession, tables: str, cutoff: str = "2024-
 def monthly_units_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Next year's monthly units per category, from trend and season."""
     return prediction.forecast_units(materialize(cleaned_feed(spark, tables), "forecast-orders"))
+
+
+def customer_return_model(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each customer is to order again within the next half year."""
+    return prediction.score_returns(materialize(cleaned_feed(spark, tables), "return-orders"))
+
+
+def monthly_sales_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's sales in every monthly report, and the change since the last."""
+    return restatements.restatements(read_table(spark, tables, "order_feed"))

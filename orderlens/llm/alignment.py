@@ -219,6 +219,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             for columns in _chunk((TaskContext.get().partitionId() << 32) + i, doc_ids, texts, sides):
                 n = len(columns["chunk"])
                 yield pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in kinds], schema=kinds)
+            pa.default_memory_pool().release_unused()
 
     rows = materialize(docs.select("doc_id", "text").mapInArrow(encode, schema), "token-alignment")
     pairs = materialize(rows.where("pairs IS NOT NULL").select("chunk", F.posexplode(F.arrays_zip("pairs", "pair_docs")).alias("at", "p")).select("chunk", "at", "p.pairs", "p.pair_docs"), "token-pairs")

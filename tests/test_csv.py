@@ -74,7 +74,7 @@ def test_export_keeps_line_breaks(spark, broken_lines):
 
 def test_types_are_inferred_from_a_feed_with_line_breaks(spark, tiny, broken_lines):
     found, usual = (sorted(map(tuple, job("infer_feed_schema")(spark, t).collect())) for t in (broken_lines, tiny))
-    assert [(r[0], r[2:]) for r in found] == [(r[0], r[2:]) for r in usual] and len(found) == len(BUSINESS_COLUMNS)
+    assert [(r[0], *r[-2:]) for r in found] == [(r[0], *r[-2:]) for r in usual] and len(found) == len(BUSINESS_COLUMNS)
 
 
 def test_faulty_orders_keep_line_breaks(spark, broken_lines):

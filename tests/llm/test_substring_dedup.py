@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from orderlens.llm import substring_dedup
@@ -26,13 +27,46 @@ def expected(rows, window):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("window, combine", [(7, 500_000), (20, 40)])
-def test_equals_brute_force(documents, odd_rows, monkeypatch, window, combine):
-    monkeypatch.setattr(substring_dedup, "COMBINE", combine)
+@pytest.mark.parametrize("window, held, part", [(7, 500_000, 5_000), (20, 40, 2)])
+def test_equals_brute_force(documents, odd_rows, monkeypatch, window, held, part):
+    monkeypatch.setattr(substring_dedup, "HELD", held)
+    monkeypatch.setattr(substring_dedup, "PART", part)
     found = substring_dedup.remove_repeats(documents(odd_rows), window)
     assert sorted((tuple(r) for r in found.collect()), key=str) == expected(odd_rows, window)
 
 
+def test_passage_that_many_documents_share(documents, monkeypatch):
+    """The passage stays in its first document alone, whatever steps it takes."""
+    monkeypatch.setattr(substring_dedup, "HELD", 60)
+    monkeypatch.setattr(substring_dedup, "PART", 3)
+    passage = " ".join(f"shared{i}" for i in range(25))
+    rows = [(i, f"own{i} {passage} end{i}") for i in range(60, 0, -1)]
+    found = substring_dedup.remove_repeats(documents(rows), 12)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == expected(rows, 12)
+
+
+@pytest.mark.parametrize("tree", [1, 7, 50, 10_000])
+def test_tree_depths_and_earliest_documents(monkeypatch, tree):
+    """Groups of every size give the depths and documents of a plain comparison."""
+    monkeypatch.setattr(substring_dedup, "TREE", tree)
+    rng, window = np.random.default_rng(3), 4
+    words, starts = rng.integers(0, 3, 400).astype(np.uint64), np.arange(397)
+    docs = rng.integers(0, 50, len(starts))
+    keys = [tuple(words[s : s + window]) for s in starts]
+    least = {k: min(d for d, other in zip(docs, keys) if other == k) for k in set(keys)}
+    assert substring_dedup.earliest_documents(words, starts, docs, window).tolist() == [least[k] for k in keys]
+    seen = []
+    for group, shared in substring_dedup.prefix_groups(words, starts, window):
+        assert len({keys[i][:shared] for i in group}) == 1
+        assert len(group) <= tree or shared == window
+        order, depths = substring_dedup.suffix_tree(words, starts[group], window, shared)
+        leaves = [keys[i] for i in group[order]]
+        common = [next((i for i in range(window) if a[i] != b[i]), window) for a, b in zip(leaves, leaves[1:])]
+        assert depths.tolist() == common
+        seen += group.tolist()
+    assert sorted(seen) == starts.tolist()
+
+
 def test_same_id_with_other_text_and_empty_table(documents):
     text = " ".join(map(str, range(30)))
     rows = [(1, text), (2, text), (2, "a b " + text), (2, "short")]

@@ -7,30 +7,19 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
 from orderlens.sources.tables import materialize
-from orderlens.streaming.state import VersionedTables
-
-
-def upsert(target: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
-    """Every batch row, plus target rows whose key the batch lacks: a batch
-    row replaces the target row with the same key. Merging the same batch
-    again gives the same rows."""
-    kept = target.join(batch.select(key).distinct(), key, "left_anti").select(*target.columns)
-    return kept.unionByName(batch.select(*target.columns))
-
-
-def merge_into(tables: VersionedTables, name: str, batch: DataFrame, key: str = "order_id") -> list[int]:
-    """``upsert`` a stored ``batch`` into the stored table ``name`` in place:
-    only blocks in which a row is new or differs are rewritten. Returns those
-    blocks; merging the same batch again finds none."""
-    current = tables.read(name, batch.schema, blocks=tables.touched(batch, key))
-    blocks = tables.touched(batch.exceptAll(current), key)
-    if blocks:
-        last = tables.last_committed()
-        batch_id = last[0] + 1 if last else 0
-        attempt = tables.new_attempt(batch_id)
-        merged = upsert(tables.read(name, batch.schema, blocks=blocks), batch.where(tables.block_of(key).isin(blocks)), key)
-        tables.commit(batch_id, attempt, tables.write(attempt, name, merged, tables.block_of(key), blocks))
-    return blocks
+from orderlens.streaming.state import BATCH, append, current, difference, read_changes
+
+
+def merge_into(path: str, batch: DataFrame, key: str = "order_id") -> DataFrame:
+    """Merge ``batch``, which holds each ``key`` once, into the table of changes
+    at ``path``: a batch row replaces the stored row with the same key, other
+    rows stay. Returns the changes; merging the same batch again makes none."""
+    stored = read_changes(batch.sparkSession, path, batch.schema)
+    last = stored.agg(F.max(BATCH)).first()[0]
+    met = current(stored.join(batch.select(key), key, "left_semi").select(*stored.columns))
+    changed = materialize(difference(met, batch), "merged-changes")
+    append(changed, path, 0 if last is None else last + 1)
+    return changed
 
 
 def linked_groups(pairs: DataFrame, left: str = "order_id", right: str = "payment_txn_id") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import cleaning, ingest, linking
 from orderlens.schema import NUMERIC_IDS
 from orderlens.sources.tables import fresh_dir, materialize, read_table
-from orderlens.streaming.state import VersionedTables
+from orderlens.streaming.state import current, read_changes
 
 CUTOFF = "2024-01-01 00:00:00"
 
@@ -25,13 +25,13 @@ def ingest_feed_files(spark: SparkSession, tables: str, root: str | None = None)
 def upsert_clean_orders(spark: SparkSession, tables: str, cutoff: str = CUTOFF) -> DataFrame:
     """Clean the rows loaded before ``cutoff`` into the orders table, clean
     the later rows on their own as a batch, and merge the batch into the table
-    in place by order id."""
+    by order id."""
     feed = read_table(spark, tables, "order_feed")
     early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    stored = VersionedTables(spark, fresh_dir(spark, "upsert_clean_orders"))
+    path = fresh_dir(spark, "upsert_clean_orders")
     for part in (feed.where(early), feed.where(~early)):
-        linking.merge_into(stored, "orders", materialize(cleaning.clean_orders(part, NUMERIC_IDS), "order-batch"))
-    return stored.read("orders", NUMERIC_IDS)
+        linking.merge_into(path, materialize(cleaning.clean_orders(part, NUMERIC_IDS), "order-batch"))
+    return current(read_changes(spark, path, NUMERIC_IDS))
 
 
 def linked_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

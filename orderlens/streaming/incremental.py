@@ -1,25 +1,25 @@
 """Incremental cleaning and aggregate maintenance for arriving order files.
 
-The cleaner keeps three tables: ``winners`` (per order id, the best complete
-row seen so far), ``clean`` (per payment id, the best of the winners: the same
-survivors the batch cleaner picks) and ``reserve`` (the other winners, which
-return when the row before them goes). A new batch reads and rewrites only the
-blocks of the order and payment ids it touches, and reports the rows it inserted
-into and deleted from ``clean``. Sums and counts downstream are kept as one small
-table of changes per batch, inserted rows less deleted ones, so a later row that
-replaces an earlier winner corrects every aggregate it reached.
+The cleaner keeps two tables of changes: ``winners`` (per order id, the best
+complete row seen so far) and ``clean`` (per payment id, the best of the winners:
+the same survivors the batch cleaner picks). A new batch looks up only the
+winners that share an order or payment id with it, and adds what it changed.
+Sums and counts downstream are kept as one small table of differences per batch,
+inserted rows less deleted ones, so a later row that replaces an earlier winner
+corrects every aggregate it reached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import complete_rows, keep_first, survivor_order
 from orderlens.schema import NUMERIC_IDS, ORDER_KEY, PAYMENT_KEY, REVENUE
-from orderlens.streaming.state import VersionedTables
+from orderlens.sources.tables import materialize
+from orderlens.streaming.state import BATCH, CHANGE, append, current, difference, read, read_changes
 
 
 def _keep(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
@@ -27,49 +27,35 @@ def _keep(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     return df.join(keys.select(key), key, how).select(*df.columns)
 
 
-def clean_batch(tables: VersionedTables, raw: DataFrame, batch_id: int, attempt: str) -> tuple[DataFrame, DataFrame, list[tuple]]:
-    """Fold raw feed rows into the cleaned state; write the new blocks under
-    ``attempt`` and return (inserted, deleted) clean rows and the blocks' commit
-    entries."""
-    schema = NUMERIC_IDS
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{attempt}/_{name}")
-        return raw.sparkSession.read.schema(schema).parquet(f"{attempt}/_{name}")
+def clean_batch(state: str, raw: DataFrame, batch_id: int) -> DataFrame:
+    """Fold raw feed rows into the cleaned state and return the changes of the
+    cleaned table."""
 
     def best(df: DataFrame, key: str) -> DataFrame:
-        return keep_first(df, key, survivor_order(schema.names, key))
-
-    new = stored(best(complete_rows(raw, schema), ORDER_KEY), "new")
-    blocks = tables.touched(new, ORDER_KEY)
-    old = tables.read("winners", schema, batch_id, blocks)
-    entries = tables.write(attempt, "winners", best(old.unionByName(new), ORDER_KEY), tables.block_of(ORDER_KEY), blocks)
-    met = _keep(old, new, ORDER_KEY, "left_semi")
-    won = best(met.unionByName(new), ORDER_KEY)
-    gained, lost = stored(won.exceptAll(met), "gained"), stored(met.exceptAll(won), "lost")
+        return keep_first(df, key, survivor_order(NUMERIC_IDS.names, key))
 
-    moved = gained.unionByName(lost)
-    blocks = tables.touched(moved, PAYMENT_KEY)
-    clean = tables.read("clean", schema, batch_id, blocks)
-    members = clean.unionByName(tables.read("reserve", schema, batch_id, blocks))
-    members = _keep(members, lost, ORDER_KEY, "left_anti").unionByName(gained)
-    kept = stored(best(members, PAYMENT_KEY), "kept")
-    entries += tables.write(attempt, "clean", kept, tables.block_of(PAYMENT_KEY), blocks)
-    entries += tables.write(attempt, "reserve", _keep(members, kept, ORDER_KEY, "left_anti"), tables.block_of(PAYMENT_KEY), blocks)
+    winners = read_changes(raw.sparkSession, f"{state}/winners", NUMERIC_IDS, batch_id)
+    new = materialize(best(complete_rows(raw, NUMERIC_IDS), ORDER_KEY), "new-orders")
+    met = current(_keep(winners, new, ORDER_KEY, "left_semi"))
+    moved = materialize(difference(met, best(met.unionByName(new), ORDER_KEY)), "moved-orders")
 
-    before, after = (_keep(df, moved, PAYMENT_KEY, "left_semi") for df in (clean, kept))
-    return stored(after.exceptAll(before), "inserted"), stored(before.exceptAll(after), "deleted"), entries
+    gained, lost = (moved.where(F.col(CHANGE) == sign).drop(CHANGE) for sign in (1, -1))
+    before = materialize(current(_keep(winners, moved, PAYMENT_KEY, "left_semi")), "payment-rivals")
+    after = _keep(before, lost, ORDER_KEY, "left_anti").unionByName(gained)
+    changed = materialize(difference(best(before, PAYMENT_KEY), best(after, PAYMENT_KEY)), "changed-orders")
 
+    append(moved, f"{state}/winners", batch_id)
+    append(changed, f"{state}/clean", batch_id)
+    return changed
 
-def additive_delta(inserted: DataFrame, deleted: DataFrame, keys: Sequence[Column], measures: dict[str, Column]) -> DataFrame:
-    """Per key: measures of inserted rows minus those of deleted rows.
-    ``measures`` maps a name to a per-row value (1 for a count)."""
-    def part(df: DataFrame, sign: int) -> DataFrame:
-        return df.select(*keys, *[(F.lit(sign) * v).alias(name) for name, v in measures.items()])
 
-    both = part(inserted, 1).unionByName(part(deleted, -1))
-    names = [c for c in both.columns if c not in measures]
-    return both.groupBy(*names).agg(*[F.sum(n).alias(n) for n in measures])
+def clean_table(spark: SparkSession, state: str) -> DataFrame:
+    """The cleaned orders after all batches so far. The last batch is named, as
+    Spark takes two reads of one folder for the same rows otherwise, even when
+    files came in between."""
+    changes = read_changes(spark, f"{state}/clean", NUMERIC_IDS)
+    last = changes.agg(F.max(BATCH)).first()[0]
+    return current(changes if last is None else changes.where(F.col(BATCH) <= last))
 
 
 class AggregateView:
@@ -87,15 +73,18 @@ class AggregateView:
         target = df.sparkSession.createDataFrame([], self.schema).schema
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
-    def apply(self, tables: VersionedTables, inserted: DataFrame, deleted: DataFrame, batch_id: int, attempt: str) -> list[tuple]:
-        """Add one batch's changes; returns their commit entries."""
-        keys = [v.alias(k) for k, v in self.keys.items()]
-        return tables.append(attempt, self.name, self._typed(additive_delta(inserted, deleted, keys, self.measures)), batch_id)
-
-    def totals(self, tables: VersionedTables) -> DataFrame:
-        """The sums after all committed batches."""
-        changes = tables.read(self.name, tables.spark.createDataFrame([], self.schema).schema)
-        sums = changes.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+    def apply(self, state: str, changed: DataFrame, batch_id: int) -> None:
+        """Add one batch's differences: each measure's sum over the inserted rows
+        less that over the deleted ones."""
+        keys = [value.alias(name) for name, value in self.keys.items()]
+        signed = changed.select(*keys, *[(F.col(CHANGE) * value).alias(name) for name, value in self.measures.items()])
+        append(self._typed(signed.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])), f"{state}/{self.name}", batch_id)
+
+    def totals(self, spark: SparkSession, state: str) -> DataFrame:
+        """The sums after all batches. A replayed batch repeats its rows, which
+        count once."""
+        differences = read(spark, f"{state}/{self.name}", spark.createDataFrame([], self.schema).schema).distinct()
+        sums = differences.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         return self._typed(sums.where(F.col(self.alive) != 0))
 
 
@@ -103,14 +92,12 @@ def sales_measures() -> dict[str, Column]:
     return {"orders": F.lit(1).cast("bigint"), "units": F.col("qty").cast("bigint"), "revenue": F.col("price").cast(REVENUE)}
 
 
-def run_clean_pipeline(tables: VersionedTables, views: Sequence[AggregateView]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch callback: clean the batch, update every view, commit."""
+def run_clean_pipeline(state: str, views: Sequence[AggregateView]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback: clean the batch and update every view."""
 
     def on_batch(raw: DataFrame, batch_id: int) -> None:
-        attempt = tables.new_attempt(batch_id)
-        inserted, deleted, entries = clean_batch(tables, raw, batch_id, attempt)
+        changed = clean_batch(state, raw, batch_id)
         for view in views:
-            entries += view.apply(tables, inserted, deleted, batch_id, attempt)
-        tables.commit(batch_id, attempt, entries)
+            view.apply(state, changed, batch_id)
 
     return on_batch

@@ -3,7 +3,7 @@
 Every job reads the folder with Structured Streaming and keeps its progress
 in a checkpoint, so a stopped job resumes where it stopped; run with an
 ``availableNow`` trigger it processes everything present and ends. Results
-are read from the job's committed state.
+are read from the job's stored changes.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.parse import payment_succeeded, truncated_clock
 from orderlens.functions.predicates import any_dirty
 from orderlens.operators.analytics import top_ranked
-from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA, NUMERIC_IDS
-from orderlens.streaming.incremental import AggregateView, run_clean_pipeline, sales_measures
-from orderlens.streaming.state import VersionedTables
+from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA
+from orderlens.streaming.incremental import AggregateView, clean_table, run_clean_pipeline, sales_measures
+from orderlens.streaming.state import append, read
 
 SALES = "orders bigint, units bigint, revenue decimal(28,2)"
 
@@ -36,16 +36,17 @@ def _run(stream: DataFrame, checkpoint: str, on_batch) -> None:
     query.awaitTermination()
 
 
-def run_cleaning(spark: SparkSession, source: str, job_dir: str, views=(), files_per_batch: int = 1, block_bits: int = 20) -> VersionedTables:
-    """Keep the cleaned table (and ``views``) current as files arrive."""
-    tables = VersionedTables(spark, f"{job_dir}/state", block_bits)
-    _run(feed_stream(spark, source, files_per_batch), f"{job_dir}/checkpoint", run_clean_pipeline(tables, list(views)))
-    return tables
+def run_cleaning(spark: SparkSession, source: str, job_dir: str, views=(), files_per_batch: int = 1) -> str:
+    """Keep the cleaned table (and ``views``) current as files arrive; returns
+    the folder that holds them."""
+    state = f"{job_dir}/state"
+    _run(feed_stream(spark, source, files_per_batch), f"{job_dir}/checkpoint", run_clean_pipeline(state, list(views)))
+    return state
 
 
 def stream_clean_orders(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The cleaned table after all arrived files; equals a batch clean."""
-    return run_cleaning(spark, source, job_dir, (), files_per_batch).read("clean", NUMERIC_IDS)
+    return clean_table(spark, run_cleaning(spark, source, job_dir, (), files_per_batch))
 
 
 def hourly_view() -> AggregateView:
@@ -61,8 +62,8 @@ def hourly_view() -> AggregateView:
 def stream_hourly_sales(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Orders, units and revenue per country and hour, late lines included."""
     view = hourly_view()
-    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    return view.totals(tables)
+    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    return view.totals(spark, state)
 
 
 def failures_view() -> AggregateView:
@@ -83,8 +84,8 @@ def failures_view() -> AggregateView:
 def stream_payment_failure_rate(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Daily payments, failures and failure rate per payment type."""
     view = failures_view()
-    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    daily = view.totals(tables).where("_known")
+    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    daily = view.totals(spark, state).where("_known")
     return daily.select(
         "payment_type", "window_start", "payments", "failures", (F.col("failures") / F.col("payments")).alias("failure_rate")
     )
@@ -104,8 +105,8 @@ def incremental_monthly_category_sales(spark: SparkSession, source: str, job_dir
     """Monthly units, orders and revenue per category, corrected for late
     lines and for rows that replace earlier winners."""
     view = monthly_view()
-    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    out = view.totals(tables)
+    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    out = view.totals(spark, state)
     return out.select("year", "month", "product_category", "units", "orders", "revenue")
 
 
@@ -122,8 +123,8 @@ def country_category_view() -> AggregateView:
 def stream_top_category_by_country(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Top-selling categories per country from the maintained totals."""
     view = country_category_view()
-    tables = run_cleaning(spark, source, job_dir, [view], files_per_batch)
-    totals = view.totals(tables)
+    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    totals = view.totals(spark, state)
     top = top_ranked(totals, ["country"], "units", 1)
     return top.select("country", "product_category", "units", "orders", "revenue", "rank")
 
@@ -131,14 +132,13 @@ def stream_top_category_by_country(spark: SparkSession, source: str, job_dir: st
 def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1, alert_above: float = 0.05) -> DataFrame:
     """Share of dirty raw rows per file, kept by a streaming aggregation. Each
     batch adds the new counts of its files; a file's largest are its latest."""
-    tables = VersionedTables(spark, f"{job_dir}/state")
+    path = f"{job_dir}/state/by_file"
     counts = feed_stream(spark, source, files_per_batch).groupBy("src_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(any_dirty(BUSINESS_COLUMNS)).alias("dirty_rows")
     )
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
-        attempt = tables.new_attempt(batch_id)
-        tables.commit(batch_id, attempt, tables.append(attempt, "by_file", updated, batch_id))
+        append(updated, path, batch_id)
 
     query = (
         counts.writeStream.outputMode("update")
@@ -148,7 +148,7 @@ def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, files_per
         .start()
     )
     query.awaitTermination()
-    seen = tables.read("by_file", counts.schema)
+    seen = read(spark, path, counts.schema)
     out = seen.groupBy("src_file").agg(F.max("rows").alias("rows"), F.max("dirty_rows").alias("dirty_rows"))
     rate = (F.col("dirty_rows") / F.col("rows")).cast("double")
     return out.select("src_file", "rows", "dirty_rows", rate.alias("dirty_rate"), (rate > alert_above).alias("alert"))

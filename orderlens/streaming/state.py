@@ -1,88 +1,53 @@
-"""Stored tables that small batches change in place.
+"""Tables that batches of changes keep current.
 
-A table is divided into blocks of neighbouring keys. Each batch writes new
-versions of only the blocks it touches into a fresh attempt folder, then adds
-its entries to a commit table in one file. Readers take the latest committed
-version of every block. A batch replayed after a stop writes the same blocks
-again and its later attempt simply takes their place, so replays change nothing
-and no earlier files are deleted.
+Each table is a plain Parquet folder with one partition per batch, and batches
+only ever add to it. A row that enters the table is stored with change 1, one
+that leaves it with change -1; a row's latest change says whether it is in. A
+batch replayed after a stop adds the same changes under the same batch number
+once more, which alters nothing, so no file is ever rewritten or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "batch_id long, attempt string, name string, block long, filled boolean"
-BLOCK = "_block"
-# Most blocks of one table; keys further on share the blocks in turn.
-BLOCKS = 4096
-
-
-class VersionedTables:
-    """Tables of one job under ``root``. A block holds 2^``block_bits``
-    neighbouring numbers of its key: order numbers rise over time, so a
-    delivery touches the last blocks and those of its late lines."""
+BATCH, CHANGE = "_batch", "_change"
 
-    def __init__(self, spark: SparkSession, root: str, block_bits: int = 20):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.block_bits = block_bits
 
-    def block_of(self, key: str) -> Column:
-        return F.pmod(F.shiftright(F.col(key).cast("bigint"), self.block_bits), F.lit(BLOCKS)).cast("bigint")
+def append(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch's rows to the table at ``path``."""
+    rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.partitionBy(BATCH).mode("append").parquet(path)
 
-    def touched(self, rows: DataFrame, key: str) -> list[int]:
-        """The blocks that ``rows`` fall in, at most ``BLOCKS``."""
-        return [r[0] for r in rows.select(self.block_of(key)).distinct().collect()]
 
-    def _commits(self, before: int | None = None) -> DataFrame:
-        try:
-            found = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            found = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return found if before is None else found.where(F.col("batch_id") < before)
+def read(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All rows added at ``path``, with their batch; only those of batches below
+    ``before`` when given. Empty when nothing was added yet."""
+    stored = StructType([*schema.fields]).add(BATCH, LongType())
+    try:
+        rows = spark.read.schema(stored).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], stored)
+    return rows if before is None else rows.where(F.col(BATCH) < before)
 
-    def last_committed(self, before: int | None = None) -> tuple[int, str] | None:
-        """(batch id, attempt folder) of the latest committed batch, below
-        ``before`` when given."""
-        row = self._commits(before).agg(F.max(F.struct("batch_id", "attempt")).alias("last")).first()
-        return tuple(row["last"]) if row["last"] else None
 
-    def read(self, name: str, schema: StructType, before: int | None = None, blocks: Iterable[int] | None = None) -> DataFrame:
-        """Table ``name`` as of the last batch below ``before``; only
-        ``blocks`` of it when given."""
-        latest = F.max_by(F.struct("attempt", "filled"), F.struct("batch_id", "attempt")).alias("latest")
-        entries = self._commits(before).where(F.col("name") == name).groupBy("block").agg(latest).where("latest.filled").collect()
-        wanted = None if blocks is None else set(blocks)
-        paths = [f"{r['latest'].attempt}/{name}/{BLOCK}={r.block}" for r in entries if wanted is None or r.block in wanted]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+def read_changes(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The changes of a table whose rows have ``schema``."""
+    return read(spark, path, StructType([*schema.fields]).add(CHANGE, IntegerType()), before)
 
-    def new_attempt(self, batch_id: int) -> str:
-        return f"{self.root}/v={batch_id:012d}/attempt={uuid.uuid4().hex}"
 
-    def write(self, attempt: str, name: str, rows: DataFrame, block: Column, blocks: Iterable[int]) -> list[tuple]:
-        """Write ``rows`` as the new version of ``blocks`` and return their
-        commit entries. Rebalancing gives a small block one file and divides
-        one that a single key has filled."""
-        placed = rows.withColumn(BLOCK, block)
-        placed.hint("rebalance", F.col(BLOCK)).write.partitionBy(BLOCK).parquet(f"{attempt}/{name}")
-        stored = self.spark.read.schema(StructType([StructField(BLOCK, LongType())])).parquet(f"{attempt}/{name}")
-        filled = {r[0] for r in stored.distinct().collect()}
-        return [(name, b, b in filled) for b in blocks]
+def current(changes: DataFrame) -> DataFrame:
+    """The rows that are in the table after these changes."""
+    columns = [c for c in changes.columns if c not in (BATCH, CHANGE)]
+    return changes.groupBy(*columns).agg(F.max_by(CHANGE, BATCH).alias(CHANGE)).where(F.col(CHANGE) > 0).select(*columns)
 
-    def append(self, attempt: str, name: str, rows: DataFrame, batch_id: int) -> list[tuple]:
-        """Add ``rows`` to a table whose blocks are the batches themselves."""
-        return self.write(attempt, name, rows, F.lit(batch_id).cast("bigint"), [batch_id])
 
-    def commit(self, batch_id: int, attempt: str, entries: list[tuple]) -> None:
-        """Make a batch's blocks visible, all at once."""
-        rows = [(batch_id, attempt, *e) for e in entries] or [(batch_id, attempt, None, None, False)]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The changes that turn the rows ``before`` into those ``after``. Neither
+    side may repeat a row."""
+    signed = after.withColumn(CHANGE, F.lit(1)).unionByName(before.withColumn(CHANGE, F.lit(-1)))
+    return signed.groupBy(*before.columns).agg(F.sum(CHANGE).cast("int").alias(CHANGE)).where(F.col(CHANGE) != 0)

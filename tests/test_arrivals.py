@@ -9,10 +9,11 @@ from orderlens.functions.predicates import any_dirty
 from orderlens.operators import ingest, linking
 from orderlens.plans.orders import cleaned_feed
 from orderlens.plans.synthetic import trend_round_trip
-from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA
+from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA, NUMERIC_IDS
 from orderlens.sources.tables import fresh_dir, read_table
 from orderlens.streaming import jobs
-from orderlens.streaming.state import VersionedTables
+from orderlens.streaming.incremental import clean_table, run_clean_pipeline
+from orderlens.streaming.state import BATCH, current, read_changes
 
 
 def test_loading_resumes_after_a_stop(spark):
@@ -44,8 +45,8 @@ def test_streams_resume_and_equal_the_batch(spark, tiny):
     states = []
     for part in (feed.where(before), feed.where(~before)):
         part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
-        tables = jobs.run_cleaning(spark, f"{root}/landing", f"{root}/job", views, block_bits=9)
-        states.append((tables.last_committed()[0], tables.read("clean", jobs.NUMERIC_IDS)))
+        state = jobs.run_cleaning(spark, f"{root}/landing", f"{root}/job", views)
+        states.append((read_changes(spark, f"{state}/clean", NUMERIC_IDS).agg(F.max(BATCH)).first()[0], clean_table(spark, state)))
     assert [batch for batch, _ in states] == [0, 1]
 
     clean = cleaned_feed(spark, tiny).cache()
@@ -56,7 +57,7 @@ def test_streams_resume_and_equal_the_batch(spark, tiny):
     for view in views:
         keys = [value.alias(name) for name, value in view.keys.items()]
         expected = clean.select(*keys, *(m.alias(n) for n, m in view.measures.items())).groupBy(*view.keys).agg(*(F.sum(m).alias(m) for m in view.measures))
-        assert sorted(map(tuple, view.totals(tables).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+        assert sorted(map(tuple, view.totals(spark, state).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
 def test_planted_trends_come_back_despite_faults(spark, tiny):
@@ -65,16 +66,26 @@ def test_planted_trends_come_back_despite_faults(spark, tiny):
     assert [r for r in found if not r.recovered] == []
 
 
-def test_merging_a_batch_rewrites_only_changed_blocks(spark):
-    tables = VersionedTables(spark, fresh_dir(spark, "merge-test"), block_bits=4)
-    schema = "order_id bigint, city string"
+def test_replayed_batch_changes_nothing(spark, tiny):
+    """A stop after a batch was stored, but before its progress was, repeats it."""
+    feed, state = read_table(spark, tiny, "order_feed"), fresh_dir(spark, "replay-test")
+    view = jobs.monthly_view()
+    clean = run_clean_pipeline(state, [view])
+    for batch, odd in ((0, 0), (1, 1), (1, 1)):
+        clean(feed.where(F.pmod(F.xxhash64("order_id", "payment_txn_id"), F.lit(2)) == odd), batch)
+    expected = cleaned_feed(spark, tiny)
+    assert sorted(map(tuple, clean_table(spark, state).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert view.totals(spark, state).agg(F.sum("orders")).first()[0] == expected.count()
+
+
+def test_merging_a_batch_adds_only_changed_rows(spark):
+    path, schema = fresh_dir(spark, "merge-test"), "order_id bigint, city string"
     first = spark.createDataFrame([(i, "Oslo") for i in range(64)], schema)
     batch = spark.createDataFrame([(3, "Oslo"), (17, "Rome"), (80, None)], schema)
-    assert sorted(linking.merge_into(tables, "orders", first)) == [0, 1, 2, 3]
-    assert sorted(linking.merge_into(tables, "orders", batch)) == [1, 5]
-    version = tables.last_committed()
-    assert linking.merge_into(tables, "orders", batch) == [] and tables.last_committed() == version
-    got = {r.order_id: r.city for r in tables.read("orders", first.schema).collect()}
+    assert linking.merge_into(path, first).count() == 64
+    assert sorted(map(tuple, linking.merge_into(path, batch).collect())) == [(17, "Oslo", -1), (17, "Rome", 1), (80, None, 1)]
+    assert linking.merge_into(path, batch).count() == 0
+    got = {r.order_id: r.city for r in current(read_changes(spark, path, first.schema)).collect()}
     assert got == {i: "Oslo" for i in range(64)} | {17: "Rome", 80: None}
 
 

@@ -21,9 +21,15 @@ from orderlens.streaming.state import append, read
 SALES = "orders bigint, units bigint, revenue decimal(28,2)"
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The arriving feed files as a stream, oldest files first."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+# Bytes of arrived files that one batch takes in.
+BATCH_BYTES = 1 << 30
+
+
+def feed_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The arriving feed files as a stream, oldest files first. A batch takes in
+    files up to ``batch_bytes``, however many these are: a batch's fixed cost is
+    that of many small files, so a backlog of them must not go one by one."""
+    return spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
 def _run(stream: DataFrame, checkpoint: str, on_batch) -> None:
@@ -36,17 +42,17 @@ def _run(stream: DataFrame, checkpoint: str, on_batch) -> None:
     query.awaitTermination()
 
 
-def run_cleaning(spark: SparkSession, source: str, job_dir: str, views=(), files_per_batch: int = 1) -> str:
+def run_cleaning(spark: SparkSession, source: str, job_dir: str, views=(), batch_bytes: int = BATCH_BYTES) -> str:
     """Keep the cleaned table (and ``views``) current as files arrive; returns
     the folder that holds them."""
     state = f"{job_dir}/state"
-    _run(feed_stream(spark, source, files_per_batch), f"{job_dir}/checkpoint", run_clean_pipeline(state, list(views)))
+    _run(feed_stream(spark, source, batch_bytes), f"{job_dir}/checkpoint", run_clean_pipeline(state, list(views)))
     return state
 
 
-def stream_clean_orders(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_clean_orders(spark: SparkSession, source: str, job_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The cleaned table after all arrived files; equals a batch clean."""
-    return clean_table(spark, run_cleaning(spark, source, job_dir, (), files_per_batch))
+    return clean_table(spark, run_cleaning(spark, source, job_dir, (), batch_bytes))
 
 
 def hourly_view() -> AggregateView:
@@ -59,10 +65,10 @@ def hourly_view() -> AggregateView:
     )
 
 
-def stream_hourly_sales(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, source: str, job_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Orders, units and revenue per country and hour, late lines included."""
     view = hourly_view()
-    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    state = run_cleaning(spark, source, job_dir, [view], batch_bytes)
     return view.totals(spark, state)
 
 
@@ -81,10 +87,10 @@ def failures_view() -> AggregateView:
     )
 
 
-def stream_payment_failure_rate(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_payment_failure_rate(spark: SparkSession, source: str, job_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Daily payments, failures and failure rate per payment type."""
     view = failures_view()
-    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    state = run_cleaning(spark, source, job_dir, [view], batch_bytes)
     daily = view.totals(spark, state).where("_known")
     return daily.select(
         "payment_type", "window_start", "payments", "failures", (F.col("failures") / F.col("payments")).alias("failure_rate")
@@ -101,11 +107,11 @@ def monthly_view() -> AggregateView:
     )
 
 
-def incremental_monthly_category_sales(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_monthly_category_sales(spark: SparkSession, source: str, job_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Monthly units, orders and revenue per category, corrected for late
     lines and for rows that replace earlier winners."""
     view = monthly_view()
-    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    state = run_cleaning(spark, source, job_dir, [view], batch_bytes)
     out = view.totals(spark, state)
     return out.select("year", "month", "product_category", "units", "orders", "revenue")
 
@@ -120,36 +126,28 @@ def country_category_view() -> AggregateView:
     )
 
 
-def stream_top_category_by_country(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_top_category_by_country(spark: SparkSession, source: str, job_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Top-selling categories per country from the maintained totals."""
     view = country_category_view()
-    state = run_cleaning(spark, source, job_dir, [view], files_per_batch)
+    state = run_cleaning(spark, source, job_dir, [view], batch_bytes)
     totals = view.totals(spark, state)
     top = top_ranked(totals, ["country"], "units", 1)
     return top.select("country", "product_category", "units", "orders", "revenue", "rank")
 
 
-def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, files_per_batch: int = 1, alert_above: float = 0.05) -> DataFrame:
-    """Share of dirty raw rows per file, kept by a streaming aggregation. Each
-    batch adds the new counts of its files; a file's largest are its latest."""
-    path = f"{job_dir}/state/by_file"
-    counts = feed_stream(spark, source, files_per_batch).groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(any_dirty(BUSINESS_COLUMNS)).alias("dirty_rows")
-    )
+def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, batch_bytes: int = BATCH_BYTES, alert_above: float = 0.05) -> DataFrame:
+    """Share of dirty raw rows per file. Each batch adds the counts of its own
+    rows; a replayed batch repeats its counts, which are summed once."""
+    path = f"{job_dir}/state/counts_by_file"
+    feed = feed_stream(spark, source, batch_bytes)
 
-    def on_batch(updated: DataFrame, batch_id: int) -> None:
-        append(updated, path, batch_id)
+    def counts(rows: DataFrame) -> DataFrame:
+        dirty = F.count_if(any_dirty(BUSINESS_COLUMNS))
+        return rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows"), dirty.alias("dirty_rows"))
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{job_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    seen = read(spark, path, counts.schema)
-    out = seen.groupBy("src_file").agg(F.max("rows").alias("rows"), F.max("dirty_rows").alias("dirty_rows"))
+    _run(feed, f"{job_dir}/checkpoint", lambda rows, batch_id: append(counts(rows), path, batch_id))
+    seen = read(spark, path, counts(feed).schema).distinct()
+    out = seen.groupBy("src_file").agg(F.sum("rows").alias("rows"), F.sum("dirty_rows").alias("dirty_rows"))
     rate = (F.col("dirty_rows") / F.col("rows")).cast("double")
     return out.select("src_file", "rows", "dirty_rows", rate.alias("dirty_rate"), (rate > alert_above).alias("alert"))
 

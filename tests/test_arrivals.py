@@ -97,3 +97,17 @@ def test_dirty_rate_counts_files_that_arrive_in_parts(spark, tiny):
         got = jobs.dirty_rate_by_file(spark, f"{root}/landing", f"{root}/job")
     expected = feed.groupBy("src_file").agg(F.count("*"), F.count_if(any_dirty(BUSINESS_COLUMNS)))
     assert sorted(tuple(r)[:3] for r in got.collect()) == sorted(map(tuple, expected.collect()))
+
+
+def land_small_files(spark, tables) -> str:
+    """A folder to which the feed came in twelve small files."""
+    path = f"{fresh_dir(spark, 'small-files-test')}/landing"
+    read_table(spark, tables, "order_feed").repartition(12).write.parquet(path)
+    return path
+
+
+def test_small_files_share_a_batch_of_dirty_rates(spark, tiny):
+    source, job = land_small_files(spark, tiny), fresh_dir(spark, "small-files-job")
+    got = jobs.dirty_rate_by_file(spark, source, job)
+    assert got.agg(F.sum("rows")).first()[0] == read_table(spark, tiny, "order_feed").count()
+    assert spark.read.parquet(f"{job}/state/counts_by_file").select(BATCH).distinct().count() == 1

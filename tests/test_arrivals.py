@@ -3,6 +3,7 @@ results equal those of one batch."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.predicates import any_dirty
@@ -111,3 +112,10 @@ def test_small_files_share_a_batch_of_dirty_rates(spark, tiny):
     got = jobs.dirty_rate_by_file(spark, source, job)
     assert got.agg(F.sum("rows")).first()[0] == read_table(spark, tiny, "order_feed").count()
     assert spark.read.parquet(f"{job}/state/counts_by_file").select(BATCH).distinct().count() == 1
+
+
+@pytest.mark.parametrize("job", [jobs.incremental_monthly_category_sales])
+def test_small_files_share_a_batch_of_cleaning(spark, tiny, job):
+    source, folder = land_small_files(spark, tiny), fresh_dir(spark, "small-files-job")
+    assert job(spark, source, folder).count() > 0
+    assert spark.read.parquet(f"{folder}/state/clean").select(BATCH).distinct().count() == 1

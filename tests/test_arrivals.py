@@ -114,7 +114,7 @@ def test_small_files_share_a_batch_of_dirty_rates(spark, tiny):
     assert spark.read.parquet(f"{job}/state/counts_by_file").select(BATCH).distinct().count() == 1
 
 
-@pytest.mark.parametrize("job", [jobs.incremental_monthly_category_sales, jobs.stream_clean_orders, jobs.stream_hourly_sales, jobs.stream_payment_failure_rate])
+@pytest.mark.parametrize("job", [jobs.incremental_monthly_category_sales, jobs.stream_clean_orders, jobs.stream_hourly_sales, jobs.stream_payment_failure_rate, jobs.stream_top_category_by_country])
 def test_small_files_share_a_batch_of_cleaning(spark, tiny, job):
     source, folder = land_small_files(spark, tiny), fresh_dir(spark, "small-files-job")
     assert job(spark, source, folder).count() > 0

@@ -60,6 +60,14 @@ def country_given_category(weights: DataFrame) -> DataFrame:
     )
 
 
+def apart(df: DataFrame) -> DataFrame:
+    """``df``, with the code that Spark generates for it kept apart from that of
+    later steps. The JVM doesn't compile methods of more than 8,000 bytes, and many
+    draws in one method run several times slower. Asking for at most a million
+    partitions moves no rows."""
+    return df.coalesce(1_000_000)
+
+
 def weighted_choice(df: DataFrame, bounds: DataFrame, draw: str, out: str, seed, key: str = "order_id", given: Column | None = None) -> DataFrame:
     """Add column ``out`` drawn from ``draw``'s weights given ``given``
     (marginal when None), one hash per row."""
@@ -70,7 +78,7 @@ def weighted_choice(df: DataFrame, bounds: DataFrame, draw: str, out: str, seed,
     left = df.withColumn("_gk", g).withColumn("_hv", uniform_hash(seed, draw, key))
     pos = F.pmod(F.col("_hv"), F.col("_t"))
     joined = left.join(b, (left["_gk"] == b["_g"]) & (pos >= b["_lo"]) & (pos < b["_hi"]), "left")
-    return joined.drop("_gk", "_hv", "_g", "_lo", "_hi", "_t")
+    return apart(joined.drop("_gk", "_hv", "_g", "_lo", "_hi", "_t"))
 
 
 def index_within(df: DataFrame, group: list[str], order: list[str], name: str = "idx") -> DataFrame:
@@ -101,6 +109,13 @@ def random_text(seed, tag: str, key: str, length: int) -> Column:
     return F.concat(*chars)
 
 
+def with_random_ids(df: DataFrame, seed, key: str = "order_id") -> DataFrame:
+    """Add the random texts ``customer_id`` and ``payment_txn_id``."""
+    for name, length in (("customer_id", 10), ("payment_txn_id", 12)):
+        df = apart(df.withColumn(name, random_text(seed, name, key, length)))
+    return df
+
+
 def invented_name(seed, key: str) -> Column:
     first = F.array(*[F.lit(n) for n in FIRST_NAMES])
     last = F.array(*[F.lit(n) for n in LAST_NAMES])
@@ -168,9 +183,9 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, weights: DataFrame,
     qty = uniform_int(seed, "qty", "order_id", 18, 80).cast("int")
     success = F.pmod(uniform_hash(seed, "success", "order_id"), F.lit(10)) < 7
 
-    return df.select(
+    return with_random_ids(df, seed).select(
         F.col("order_id").cast("bigint").alias("order_id"),
-        random_text(seed, "customer_id", "order_id", 10).alias("customer_id"),
+        "customer_id",
         invented_name(seed, "order_id").alias("customer_name"),
         "product_id",
         "product_name",
@@ -182,7 +197,7 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, weights: DataFrame,
         "country",
         "city",
         "ecommerce_website_name",
-        random_text(seed, "payment_txn_id", "order_id", 12).alias("payment_txn_id"),
+        "payment_txn_id",
         success.alias("payment_txn_success"),
         F.when(success, F.lit("")).otherwise(F.col("_reason")).alias("failure_reason"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.hashing import uniform_hash
 from orderlens.functions.parse import payment_succeeded
-from orderlens.operators.generation import cumulative_bounds, drawn_instant, index_within, invented_name, random_text, weighted_choice
+from orderlens.operators.generation import cumulative_bounds, drawn_instant, index_within, invented_name, weighted_choice, with_random_ids
 from orderlens.operators.weights import observations
 from orderlens.sources.tables import materialize
 
@@ -54,9 +54,9 @@ def generate_lookalikes(orders: DataFrame, seed: int = 1234) -> DataFrame:
     ):
         df = weighted_choice(df, bounds, draw, out, seed, given=given)
     failed = F.coalesce(F.col("_failed") == "true", F.lit(False))
-    return df.select(
+    return with_random_ids(df, seed).select(
         "order_id",
-        random_text(seed, "customer_id", "order_id", 10).alias("customer_id"),
+        "customer_id",
         invented_name(seed, "order_id").alias("customer_name"),
         "product_id",
         "product_name",
@@ -68,7 +68,7 @@ def generate_lookalikes(orders: DataFrame, seed: int = 1234) -> DataFrame:
         "country",
         "city",
         "ecommerce_website_name",
-        random_text(seed, "payment_txn_id", "order_id", 12).alias("payment_txn_id"),
+        "payment_txn_id",
         (~failed).alias("payment_txn_success"),
         F.when(failed, F.coalesce("_reason", F.lit(""))).otherwise("").alias("failure_reason"),
     )

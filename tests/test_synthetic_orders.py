@@ -4,11 +4,13 @@ lookalikes show the trends of the orders they were learnt from."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from orderlens.functions.parse import instant_to_utc_wall_clock
 from orderlens.operators import cleaning, faults, generation, lookalike, weights
+from orderlens.operators.generation import with_random_ids
 from orderlens.schema import BUSINESS_COLUMNS, TEXT_IDS
 from orderlens.sources.tables import materialize, read_table
 
@@ -78,3 +80,10 @@ def test_generated_typing_and_fitted_weights_on_made_up_rows(spark):
     assert rows[4].datetime == dt.datetime(2024, 3, 10, 2, 30) and str(rows[4].price) == "2.50"
     found = {(r.draw, r.given, r.value): r.weight for r in weights.fit_weights(clean, F.col("datetime")).collect()}
     assert found[("hour", "NO", "2")] == found[("city", "NO", "Oslo")] == 2 and found[("failure_reason", "Card", "late")] == 1
+
+
+def test_random_ids_have_code_that_the_jvm_compiles(spark, capsys):
+    """It leaves methods of more than 8,000 bytes uncompiled."""
+    with_random_ids(spark.range(9).withColumnRenamed("id", "order_id"), 1).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert len(sizes) == 2 and max(sizes) < 8000

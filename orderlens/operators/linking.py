@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
 from orderlens.sources.tables import materialize
-from orderlens.streaming.state import BATCH, append, current, difference, read_changes
+from orderlens.streaming.state import BATCH, CHANGE, append, current, difference, read_changes
 
 
 def merge_into(path: str, batch: DataFrame, key: str = "order_id") -> DataFrame:
@@ -16,10 +16,14 @@ def merge_into(path: str, batch: DataFrame, key: str = "order_id") -> DataFrame:
     rows stay. Returns the changes; merging the same batch again makes none."""
     stored = read_changes(batch.sparkSession, path, batch.schema)
     last = stored.agg(F.max(BATCH)).first()[0]
-    met = current(stored.join(batch.select(key), key, "left_semi").select(*stored.columns))
-    changed = materialize(difference(met, batch), "merged-changes")
-    append(changed, path, 0 if last is None else last + 1)
-    return changed
+    if last is None:
+        number, changed = 0, batch.withColumn(CHANGE, F.lit(1))
+    else:
+        batch = materialize(batch, "merged-batch")
+        met = current(stored.join(batch.select(key), key, "left_semi").select(*stored.columns))
+        number, changed = last + 1, difference(met, batch)
+    append(changed, path, number)
+    return read_changes(batch.sparkSession, path, batch.schema).where(F.col(BATCH) == number).drop(BATCH)
 
 
 def linked_groups(pairs: DataFrame, left: str = "order_id", right: str = "payment_txn_id") -> DataFrame:

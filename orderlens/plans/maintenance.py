@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, ingest, linking
 from orderlens.schema import NUMERIC_IDS
-from orderlens.sources.tables import fresh_dir, materialize, read_table
+from orderlens.sources.tables import fresh_dir, read_table
 from orderlens.streaming.state import current, read_changes
 
 CUTOFF = "2024-01-01 00:00:00"
@@ -30,7 +30,7 @@ def upsert_clean_orders(spark: SparkSession, tables: str, cutoff: str = CUTOFF)
     early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
     path = fresh_dir(spark, "upsert_clean_orders")
     for part in (feed.where(early), feed.where(~early)):
-        linking.merge_into(path, materialize(cleaning.clean_orders(part, NUMERIC_IDS), "order-batch"))
+        linking.merge_into(path, cleaning.clean_orders(part, NUMERIC_IDS))
     return current(read_changes(spark, path, NUMERIC_IDS))
 
 

@@ -119,3 +119,9 @@ def test_small_files_share_a_batch_of_cleaning(spark, tiny, job):
     source, folder = land_small_files(spark, tiny), fresh_dir(spark, "small-files-job")
     assert job(spark, source, folder).count() > 0
     assert spark.read.parquet(f"{folder}/state/clean").select(BATCH).distinct().count() == 1
+
+
+def test_first_merge_stores_its_batch_once(spark):
+    """An empty table has no rows to compare the batch with."""
+    changed = linking.merge_into(fresh_dir(spark, "first-merge-test"), spark.range(5).withColumnRenamed("id", "order_id"))
+    assert changed.count() == 5 and all("first-merge-test" in file for file in changed.inputFiles())

@@ -29,8 +29,9 @@ INTEGRAL_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 # A plain decimal: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]*)?$"
 # Date, 'T' or a space, clock time with optional fraction, then an optional
-# 'Z' or UTC offset, which is dropped without moving the clock.
-DATETIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+# 'Z' or UTC offset, which is dropped without moving the clock; the first group
+# is what stays.
+DATETIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
 # Payment outcome words, compared after trimming and lower-casing.
 SUCCESS_WORDS = ("true", "t", "yes", "y", "1")
@@ -50,8 +51,7 @@ def blank_to_null(c) -> Column:
 def to_integral(c, data_type: DataType = LongType()) -> Column:
     """Integer part of trimmed '[sign]digits[.digits]' text, NULL if it does
     not fit ``data_type`` or is not such text ('3.7' -> 3, '-1' -> -1)."""
-    digits = F.regexp_extract(F.trim(_col(c)), INTEGRAL_TEXT, 1)
-    return F.when(digits != F.lit(""), digits.try_cast(data_type))
+    return F.regexp_extract(F.trim(_col(c)), INTEGRAL_TEXT, 1).try_cast(data_type)
 
 
 def to_money(c, data_type: DecimalType = DecimalType(18, 2)) -> Column:
@@ -71,10 +71,7 @@ def to_wall_clock(c) -> Column:
     """Date and time text ('T' or space between them) as a timestamp without
     zone. A trailing 'Z' or offset is dropped and the clock kept as written;
     impossible dates and times give NULL."""
-    text = _col(c)
-    day = F.regexp_extract(text, DATETIME_TEXT, 1)
-    clock = F.regexp_extract(text, DATETIME_TEXT, 2)
-    return F.when(day != F.lit(""), F.concat_ws(" ", day, clock).try_cast(TimestampNTZType()))
+    return F.regexp_extract(_col(c), DATETIME_TEXT, 1).try_cast(TimestampNTZType())
 
 
 def payment_succeeded(c) -> Column:

@@ -13,40 +13,64 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.cleaning import complete_rows, keep_first, survivor_order
+from orderlens.operators.cleaning import complete_rows, keep_first, survivor_columns, survivor_order
 from orderlens.schema import NUMERIC_IDS, ORDER_KEY, PAYMENT_KEY, REVENUE
-from orderlens.sources.tables import materialize
-from orderlens.streaming.state import BATCH, CHANGE, append, current, difference, read, read_changes
+from orderlens.streaming.state import BATCH, CHANGE, append, current, read, read_changes
 
 
-def _keep(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    """Semi or anti join on ``key`` that keeps ``df``'s column order."""
-    return df.join(keys.select(key), key, how).select(*df.columns)
+def new_winners(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The changes of the winners that raw feed rows bring. ``stored`` holds all
+    earlier changes. An order's winner is only ever replaced by a better row, so the
+    best row that was ever stored for it is its winner."""
+
+    def best(df: DataFrame) -> DataFrame:
+        return keep_first(df, ORDER_KEY, survivor_order(NUMERIC_IDS.names, ORDER_KEY))
+
+    def rank(row: str) -> Column:
+        cells = [F.col(row)[c] for c in survivor_columns(NUMERIC_IDS.names, ORDER_KEY)]
+        return F.struct(*[part for cell in cells for part in (cell.isNull(), cell)])
+
+    new, old = (
+        best(df).select(ORDER_KEY, F.struct(*NUMERIC_IDS.names, F.lit(change).alias(CHANGE)).alias(side))
+        for df, change, side in ((complete_rows(raw, NUMERIC_IDS), 1, "new"), (stored.where(F.col(CHANGE) > 0), -1, "old"))
+    )
+    better = new.join(old, ORDER_KEY, "left").where(F.col("old").isNull() | (rank("new") < rank("old")))
+    return better.select(F.inline(F.array_compact(F.array("new", "old"))))
+
+
+def new_survivors(stored: DataFrame, moved: DataFrame) -> DataFrame:
+    """The changes of the cleaned table that follow from those of the winners: of a
+    payment's winners, the one with the least order id is in the table."""
+    columns = NUMERIC_IDS.names
+    met = current(stored.join(moved.select(PAYMENT_KEY), PAYMENT_KEY, "left_semi").select(*stored.columns))
+    rows = met.withColumn("was", F.lit(True)).unionByName(moved.select(*columns, CHANGE), allowMissingColumns=True)
+    # A winner stays one unless it was lost. Rows that a replay repeats count once.
+    each = rows.repartition(PAYMENT_KEY).groupBy(*columns).agg(
+        F.max(F.coalesce("was", F.lit(False))).alias("was"), (F.coalesce(F.max(CHANGE), F.lit(1)) > 0).alias("now")
+    )
+
+    def survives(when: str) -> Column:
+        least = F.min(F.when(F.col(when), F.col(ORDER_KEY))).over(Window.partitionBy(PAYMENT_KEY))
+        return (F.col(when) & (F.col(ORDER_KEY) == least)).cast("int")
+
+    return each.select(*columns, (survives("now") - survives("was")).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
 def clean_batch(state: str, raw: DataFrame, batch_id: int) -> DataFrame:
     """Fold raw feed rows into the cleaned state and return the changes of the
     cleaned table."""
 
-    def best(df: DataFrame, key: str) -> DataFrame:
-        return keep_first(df, key, survivor_order(NUMERIC_IDS.names, key))
-
-    winners = read_changes(raw.sparkSession, f"{state}/winners", NUMERIC_IDS, batch_id)
-    new = materialize(best(complete_rows(raw, NUMERIC_IDS), ORDER_KEY), "new-orders")
-    met = current(_keep(winners, new, ORDER_KEY, "left_semi"))
-    moved = materialize(difference(met, best(met.unionByName(new), ORDER_KEY)), "moved-orders")
-
-    gained, lost = (moved.where(F.col(CHANGE) == sign).drop(CHANGE) for sign in (1, -1))
-    before = materialize(current(_keep(winners, moved, PAYMENT_KEY, "left_semi")), "payment-rivals")
-    after = _keep(before, lost, ORDER_KEY, "left_anti").unionByName(gained)
-    changed = materialize(difference(best(before, PAYMENT_KEY), best(after, PAYMENT_KEY)), "changed-orders")
+    def added(table: str, rows: DataFrame) -> DataFrame:
+        append(rows, f"{state}/{table}", batch_id)
+        return read_changes(rows.sparkSession, f"{state}/{table}", NUMERIC_IDS).where(F.col(BATCH) == batch_id)
 
-    append(moved, f"{state}/winners", batch_id)
-    append(changed, f"{state}/clean", batch_id)
-    return changed
+    stored = read_changes(raw.sparkSession, f"{state}/winners", NUMERIC_IDS, batch_id)
+    moved = added("winners", new_winners(stored, raw))
+    # A replayed batch has added the same rows before.
+    return added("clean", new_survivors(stored, moved)).distinct()
 
 
 def clean_table(spark: SparkSession, state: str) -> DataFrame:

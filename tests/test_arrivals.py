@@ -3,6 +3,8 @@ results equal those of one batch."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from orderlens.operators import ingest, linking
 from orderlens.plans.orders import cleaned_feed
 from orderlens.plans.synthetic import trend_round_trip
 from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA, NUMERIC_IDS
-from orderlens.sources.tables import fresh_dir, read_table
+from orderlens.sources.tables import fresh_dir, output_dir, read_table
 from orderlens.streaming import jobs
 from orderlens.streaming.incremental import clean_table, run_clean_pipeline
 from orderlens.streaming.state import BATCH, current, read_changes
@@ -121,6 +123,16 @@ def test_small_files_share_a_batch_of_cleaning(spark, tiny, job):
     assert spark.read.parquet(f"{folder}/state/clean").select(BATCH).distinct().count() == 1
 
 
+@pytest.mark.parametrize("job", [jobs.stream_clean_orders])
+def test_cleaning_stores_only_changes(spark, tiny, job):
+    """Rows aren't written to files of their own between the steps of a batch."""
+    source, folder = land_small_files(spark, tiny), fresh_dir(spark, "changes-test")
+    shared = Path(output_dir(spark, "").removeprefix("file:"))
+    before = set(shared.glob("*/run-*"))
+    assert job(spark, source, folder).count() > 0
+    assert {path.parent.name for path in set(shared.glob("*/run-*")) - before} == {"changes-test"}
+
+
 def test_first_merge_stores_its_batch_once(spark):
     """An empty table has no rows to compare the batch with."""
     changed = linking.merge_into(fresh_dir(spark, "first-merge-test"), spark.range(5).withColumnRenamed("id", "order_id"))

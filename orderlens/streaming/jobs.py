@@ -155,5 +155,6 @@ def dirty_rate_by_file(spark: SparkSession, source: str, job_dir: str, batch_byt
 def by_run(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cleaned table ``after`` a restart with ``run``: 1 for rows that were
     in it ``before``, when the job had stopped, and 2 for rows that came since."""
-    kept = after.intersect(before).withColumn("run", F.lit(1))
-    return kept.unionByName(after.exceptAll(before).withColumn("run", F.lit(2)))
+    rows = before.withColumn("run", F.lit(1)).unionByName(after.withColumn("run", F.lit(2)))
+    each = rows.groupBy(*after.columns).agg(F.min("run").alias("run"), F.max("run").alias("last"))
+    return each.where("last = 2").drop("last")

@@ -133,6 +133,15 @@ def test_cleaning_stores_only_changes(spark, tiny, job):
     assert {path.parent.name for path in set(shared.glob("*/run-*")) - before} == {"changes-test"}
 
 
+def test_rows_are_marked_by_run_in_one_pass(spark):
+    schema = "order_id bigint, city string"
+    before = spark.createDataFrame([(1, None), (2, "Oslo"), (3, "Rome")], schema)
+    after = spark.createDataFrame([(1, None), (2, "Bergen"), (4, None)], schema)
+    marked = jobs.by_run(before, after)
+    assert sorted(map(tuple, marked.collect()), key=str) == [(1, None, 1), (2, "Bergen", 2), (4, None, 2)]
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
 def test_first_merge_stores_its_batch_once(spark):
     """An empty table has no rows to compare the batch with."""
     changed = linking.merge_into(fresh_dir(spark, "first-merge-test"), spark.range(5).withColumnRenamed("id", "order_id"))

@@ -123,7 +123,7 @@ def test_small_files_share_a_batch_of_cleaning(spark, tiny, job):
     assert spark.read.parquet(f"{folder}/state/clean").select(BATCH).distinct().count() == 1
 
 
-@pytest.mark.parametrize("job", [jobs.stream_clean_orders, jobs.incremental_monthly_category_sales, jobs.stream_hourly_sales, jobs.stream_payment_failure_rate])
+@pytest.mark.parametrize("job", [jobs.stream_clean_orders, jobs.incremental_monthly_category_sales, jobs.stream_hourly_sales, jobs.stream_payment_failure_rate, jobs.stream_top_category_by_country])
 def test_cleaning_stores_only_changes(spark, tiny, job):
     """Rows aren't written to files of their own between the steps of a batch."""
     source, folder = land_small_files(spark, tiny), fresh_dir(spark, "changes-test")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from orderlens.llm.bpe import byte_symbols
-from orderlens.llm.text import Memo, utf8
+from orderlens.llm.text import LONG_WORD, Memo, utf8
 from orderlens.sources.tables import materialize
 
 #: Bytes of text in a chunk, and words of which a task remembers the ids.
@@ -43,6 +44,13 @@ CHUNK_ROWS = "chunk bigint, groups array<int>, pairs array<bigint>, pair_docs ar
 _apart = re.compile(r"^ |\s | $").search
 
 
+def in_words(text: str) -> list[str] | str:
+    """The words of a text. A token never holds a space behind another character, so
+    words can be encoded one by one and remembered, unless white space stands next to
+    a space or at an end: such a text stays whole."""
+    return text if _apart(text) else text.split(" ") if text else []
+
+
 class Side:
     """One tokenizer. ``spelled`` holds the bytes of every id."""
 
@@ -50,17 +58,19 @@ class Side:
         self.spelled = pa.array(spelled, pa.binary())
         self.sizes = pc.cast(pc.binary_length(self.spelled), pa.int64())
         self.names = pa.array([str(i).encode() for i in range(len(spelled))], pa.binary())
-        self.words = Memo(lambda word: np.array(self.encode(word), np.int32).tobytes(), WORDS)
+        self.words = Memo(lambda word: array("i", self.encode(word)).tobytes(), WORDS)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text with a space before it."""
         raise NotImplementedError
 
     def ids(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text, with a space before it. A token never holds a
-        space behind another character, so words can be encoded one by one and
-        remembered, unless white space stands next to a space or at an end."""
-        packed = [np.array(self.encode(t), np.int32).tobytes() if _apart(t) else b"".join(map(self.words.__getitem__, t.split(" "))) if t else b"" for t in texts]
+        """The ids of each text, with a space before it."""
+        return self.joined_ids([in_words(t) for t in texts])
+
+    def joined_ids(self, texts: list[list[str] | str]) -> pa.ListArray:
+        """The ids of each text as ``in_words`` gives it."""
+        packed = [array("i", self.encode(t)).tobytes() if isinstance(t, str) else b"".join(map(self.words.__getitem__, t)) for t in texts]
         ends = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
 
@@ -94,6 +104,15 @@ class Pieces(Side):
     def encode(self, text: str) -> list[int]:
         return self.processor.encode(text, num_threads=1)
 
+    def joined_ids(self, texts: list[list[str] | str]) -> pa.ListArray:
+        """As above, but new words go to the model in one call: a call takes longer
+        than to encode a word."""
+        words = set().union(*(t for t in texts if not isinstance(t, str)))
+        new = [w for w in words.difference(self.words).difference(self.words.older) if len(w) <= LONG_WORD]
+        for word, ids in zip(new, self.processor.encode(new, num_threads=1)):
+            self.words.keep(word, array("i", ids).tobytes())
+        return super().joined_ids(texts)
+
 
 @lru_cache(maxsize=2)
 def _sides(spec: str, model: bytes) -> tuple[Side, Side]:
@@ -135,8 +154,8 @@ def align(a: pa.ListArray, b: pa.ListArray, sides: tuple[Side, Side]) -> tuple[p
 def _chunk(number: int, doc_ids: pa.Array, texts: list[bytes], sides: tuple[Side, Side]) -> Iterator[dict]:
     """The rows of a chunk of documents."""
     spaced = pa.array([b" " + t if t else b"" for t in texts], pa.binary())
-    decoded = [t.decode("utf-8", "replace") for t in texts]
-    ids = [side.ids(decoded) for side in sides]
+    decoded = [in_words(t.decode("utf-8", "replace")) for t in texts]
+    ids = [side.joined_ids(decoded) for side in sides]
     whole = pc.and_(*(pc.equal(spelling(i, side), spaced) for i, side in zip(ids, sides)))
     # Documents that a side can't spell have no tokens.
     ids = [pc.if_else(whole, i, pa.scalar([], i.type)) for i in ids]

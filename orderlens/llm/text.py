@@ -30,15 +30,12 @@ class Memo(dict):
         made = self.older.get(word)
         if made is None:
             made = self.make(word)
-        self.keep(word, made)
-        return made
-
-    def keep(self, word, made) -> None:
         if len(word) <= LONG_WORD:
             if len(self) >= self.limit:
                 self.older = self.copy()
                 self.clear()
             self[word] = made
+        return made
 
 
 _codes = Memo(xxhash.xxh3_64_intdigest)

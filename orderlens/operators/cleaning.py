@@ -101,8 +101,13 @@ def clean_orders(raw: DataFrame, schema: StructType = NUMERIC_IDS, keys: Sequenc
 
 
 def complete_rows(raw: DataFrame, schema: StructType = NUMERIC_IDS) -> DataFrame:
-    """Typed rows with every required value, before deduplication."""
-    typed = type_columns(conform_columns(raw, schema.names), schema)
+    """Typed rows with every required value, before deduplication.
+
+    Each row is typed as one struct and taken apart again. A plain projection
+    would be merged into the filter above it, which then reads every text twice.
+    """
+    row = F.struct(*typed_columns(schema))
+    typed = conform_columns(raw, schema.names).select(F.inline(F.array(row)))
     return drop_incomplete(typed, required_of(schema))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderlens.functions.parse import payment_succeeded, to_integral, to_money, to_wall_clock
-from orderlens.operators.cleaning import clean_orders, conform_columns, stage_counts
+from orderlens.operators.cleaning import clean_orders, complete_rows, conform_columns, stage_counts
 from orderlens.schema import BUSINESS_COLUMNS, NUMERIC_IDS, RAW_SCHEMA
 
 # A made-up order used as the base of every golden row.
@@ -172,3 +172,8 @@ def test_datetime_text(spark, text, expected):
 def test_payment_outcome_words(spark, text, expected):
     got = spark.createDataFrame([(text,)], "x string").select(payment_succeeded("x")).first()[0]
     assert got == expected
+
+
+def test_each_text_is_read_once(spark):
+    plan = complete_rows(spark.createDataFrame([BASE], RAW_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(trim(order_id") == 1

@@ -61,7 +61,8 @@ def new_survivors(stored: DataFrame, moved: DataFrame) -> DataFrame:
 
 def clean_batch(state: str, raw: DataFrame, batch_id: int) -> DataFrame:
     """Fold raw feed rows into the cleaned state and return the changes of the
-    cleaned table."""
+    cleaned table. A replayed batch has added the same changes before, so they
+    come repeated."""
 
     def added(table: str, rows: DataFrame) -> DataFrame:
         append(rows, f"{state}/{table}", batch_id)
@@ -69,8 +70,7 @@ def clean_batch(state: str, raw: DataFrame, batch_id: int) -> DataFrame:
 
     stored = read_changes(raw.sparkSession, f"{state}/winners", NUMERIC_IDS, batch_id)
     moved = added("winners", new_winners(stored, raw))
-    # A replayed batch has added the same rows before.
-    return added("clean", new_survivors(stored, moved)).distinct()
+    return added("clean", new_survivors(stored, moved))
 
 
 def clean_table(spark: SparkSession, state: str) -> DataFrame:
@@ -99,9 +99,11 @@ class AggregateView:
 
     def apply(self, state: str, changed: DataFrame, batch_id: int) -> None:
         """Add one batch's differences: each measure's sum over the inserted rows
-        less that over the deleted ones."""
+        less that over the deleted ones. A batch inserts and deletes an order once
+        at most, so a change that repeats its order id is the same and counts once."""
         keys = [value.alias(name) for name, value in self.keys.items()]
-        signed = changed.select(*keys, *[(F.col(CHANGE) * value).alias(name) for name, value in self.measures.items()])
+        measures = [(F.col(CHANGE) * value).alias(name) for name, value in self.measures.items()]
+        signed = changed.select(ORDER_KEY, CHANGE, *keys, *measures).distinct()
         append(self._typed(signed.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])), f"{state}/{self.name}", batch_id)
 
     def totals(self, spark: SparkSession, state: str) -> DataFrame:

@@ -16,7 +16,7 @@ from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA, NUMERIC_IDS
 from orderlens.sources.tables import fresh_dir, output_dir, read_table
 from orderlens.streaming import jobs
 from orderlens.streaming.incremental import clean_table, run_clean_pipeline
-from orderlens.streaming.state import BATCH, current, read_changes
+from orderlens.streaming.state import BATCH, CHANGE, current, read_changes
 
 
 def test_loading_resumes_after_a_stop(spark):
@@ -81,6 +81,20 @@ def test_replayed_batch_changes_nothing(spark, tiny):
     assert view.totals(spark, state).agg(F.sum("orders")).first()[0] == expected.count()
 
 
+def order_changes(spark, rows):
+    """Made-up changes of orders: order id, payment id, units, change, batch."""
+    given = spark.createDataFrame(rows, f"order_id bigint, payment_txn_id int, qty int, {CHANGE} int, {BATCH} bigint")
+    typed = (F.col(f.name) if f.name in given.columns else F.lit("1").try_cast(f.dataType).alias(f.name) for f in NUMERIC_IDS)
+    return given.select(*typed, CHANGE, BATCH)
+
+
+def test_repeated_changes_count_once_in_sums(spark):
+    view, state = jobs.country_category_view(), fresh_dir(spark, "repeated-changes-test")
+    rows = [(1, 5, 2, 1, 0), (2, 6, 2, 1, 0), (3, 7, 4, 1, 0), (3, 7, 1, -1, 0)]
+    view.apply(state, order_changes(spark, rows + rows), 0)
+    assert [(r.orders, r.units) for r in view.totals(spark, state).collect()] == [(2, 7)]
+
+
 def test_merging_a_batch_adds_only_changed_rows(spark):
     path, schema = fresh_dir(spark, "merge-test"), "order_id bigint, city string"
     first = spark.createDataFrame([(i, "Oslo") for i in range(64)], schema)

@@ -46,11 +46,11 @@ def new_survivors(stored: DataFrame, moved: DataFrame) -> DataFrame:
     payment's winners, the one with the least order id is in the table."""
     columns = NUMERIC_IDS.names
     met = current(stored.join(moved.select(PAYMENT_KEY), PAYMENT_KEY, "left_semi").select(*stored.columns))
-    rows = met.withColumn("was", F.lit(True)).unionByName(moved.select(*columns, CHANGE), allowMissingColumns=True)
-    # A winner stays one unless it was lost. Rows that a replay repeats count once.
-    each = rows.repartition(PAYMENT_KEY).groupBy(*columns).agg(
-        F.max(F.coalesce("was", F.lit(False))).alias("was"), (F.coalesce(F.max(CHANGE), F.lit(1)) > 0).alias("now")
-    )
+    rows = met.withColumn(CHANGE, F.lit(0)).unionByName(moved.select(*columns, CHANGE)).repartition(PAYMENT_KEY)
+    # A stored winner stays one unless the batch deletes it; deleted rows are among the
+    # stored ones. Both windows use one sort, and whole rows are never grouped.
+    lost = F.min(CHANGE).over(Window.partitionBy(PAYMENT_KEY, ORDER_KEY)) < 0
+    each = rows.select(*columns, (F.col(CHANGE) == 0).alias("was"), ((F.col(CHANGE) > 0) | ((F.col(CHANGE) == 0) & ~lost)).alias("now"))
 
     def survives(when: str) -> Column:
         least = F.min(F.when(F.col(when), F.col(ORDER_KEY))).over(Window.partitionBy(PAYMENT_KEY))

@@ -15,7 +15,7 @@ from orderlens.plans.synthetic import trend_round_trip
 from orderlens.schema import BUSINESS_COLUMNS, FEED_SCHEMA, NUMERIC_IDS
 from orderlens.sources.tables import fresh_dir, output_dir, read_table
 from orderlens.streaming import jobs
-from orderlens.streaming.incremental import clean_table, run_clean_pipeline
+from orderlens.streaming.incremental import clean_table, new_survivors, run_clean_pipeline
 from orderlens.streaming.state import BATCH, CHANGE, current, read_changes
 
 
@@ -95,6 +95,17 @@ def test_repeated_changes_count_once_in_sums(spark):
     assert [(r.orders, r.units) for r in view.totals(spark, state).collect()] == [(2, 7)]
 
 
+def test_survivors_follow_the_winners_of_their_payment(spark):
+    stored = order_changes(spark, [(1, 5, 1, 1, 0), (2, 5, 1, 1, 0), (3, 6, 1, 1, 0), (4, 7, 1, 1, 0), (9, 8, 1, 1, 0)])
+    # Order 1 moves to payment 4, order 3 changes its units, order 5 loses to order 4.
+    moved = order_changes(spark, [(1, 5, 1, -1, 1), (1, 4, 1, 1, 1), (3, 6, 1, -1, 1), (3, 6, 2, 1, 1), (5, 7, 1, 1, 1)])
+    changed = new_survivors(stored, moved)
+    got = sorted(tuple(r) for r in changed.select("order_id", "payment_txn_id", "qty", CHANGE).collect())
+    assert got == [(1, 4, 1, 1), (1, 5, 1, -1), (2, 5, 1, 1), (3, 6, 1, -1), (3, 6, 2, 1)]
+    # Only stored rows are grouped, not the whole batch.
+    assert changed._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+
+
 def test_merging_a_batch_adds_only_changed_rows(spark):
     path, schema = fresh_dir(spark, "merge-test"), "order_id bigint, city string"
     first = spark.createDataFrame([(i, "Oslo") for i in range(64)], schema)
